@@ -67,13 +67,48 @@ def _shape(text: Column) -> Column:
     return out.otherwise(F.lit(0))
 
 
-def _group(text: Column, shape: Column, group: int) -> Column:
-    """Capture ``group`` of the matched shape's pattern."""
-    out = None
-    for i, pattern in enumerate(SHAPES, start=1):
-        value = F.regexp_extract(text, pattern, group)
-        out = F.when(shape == i, value) if out is None else out.when(shape == i, value)
-    return out
+def _tokens(text: Column) -> Column:
+    """Runs of digits or of letters, in order (e.g. '4 Mar 2025' gives 4, Mar, 2025)."""
+    return F.regexp_extract_all(text, F.lit("([0-9]+|[A-Za-z]+)"), 1)
+
+
+def _ymd(shape: Column, tokens: Column) -> tuple[Column, Column, Column]:
+    """(year, month, day) as ints from the shape index and the text's tokens."""
+    t0, t1, t2 = (F.try_element_at(tokens, F.lit(i)) for i in (1, 2, 3))
+    first_small = t0.cast("int") <= 12
+    year = (
+        F.when(shape.isin(1, 3), t0)
+        .when(shape.isin(2, 5, 6), t2)
+        .when(shape == 4, F.substring(t0, 1, 4))
+        .cast("int")
+    )
+    month = (
+        F.when(shape.isin(1, 3), t1.cast("int"))
+        .when(shape == 2, F.when(first_small, t0).otherwise(t1).cast("int"))
+        .when(shape == 4, F.substring(t0, 5, 2).cast("int"))
+        .when(shape == 5, _month_number(t0, full=True))
+        .when(shape == 6, _month_number(t1, full=False))
+    )
+    day = (
+        F.when(shape.isin(1, 3), t2)
+        .when(shape == 2, F.when(first_small, t1).otherwise(t0))
+        .when(shape == 4, F.substring(t0, 7, 2))
+        .when(shape == 5, t1)
+        .when(shape == 6, t0)
+        .cast("int")
+    )
+    return year, month, day
+
+
+def _real_date(year: Column, month: Column, day: Column) -> Column:
+    """The date, or null when the day does not exist (30 February, month 0)."""
+    exists = (
+        year.isNotNull()
+        & month.between(1, 12)
+        & (day >= 1)
+        & (day <= F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1)))))
+    )
+    return F.when(exists, F.make_date(year, month, day))
 
 
 def with_parsed_date(df: DataFrame, column: str, out: str) -> DataFrame:
@@ -82,70 +117,20 @@ def with_parsed_date(df: DataFrame, column: str, out: str) -> DataFrame:
     Built as successive projections so that each regular expression runs at
     most once per row.
     """
-    text, shape = "__date_text", "__date_shape"
-    g1, g2, g3 = "__date_g1", "__date_g2", "__date_g3"
+    text, shape, tokens = "__date_text", "__date_shape", "__date_tokens"
     y, m, d = "__date_y", "__date_m", "__date_d"
     staged = df.withColumn(text, F.trim(F.coalesce(F.col(column), F.lit(""))))
-    staged = staged.withColumn(shape, _shape(F.col(text)))
-    staged = staged.select(
-        "*",
-        *[_group(F.col(text), F.col(shape), g).alias(name) for g, name in ((1, g1), (2, g2), (3, g3))],
-    )
-    s, a, b, c = F.col(shape), F.col(g1), F.col(g2), F.col(g3)
-    first_small = a.cast("int") <= 12
-    staged = staged.select(
-        "*",
-        F.when(s.isin(1, 3, 4), a).when(s == 2, c).when(s.isin(5, 6), c).cast("int").alias(y),
-        F.when(s.isin(1, 3, 4), b.cast("int"))
-        .when(s == 2, F.when(first_small, a).otherwise(b).cast("int"))
-        .when(s == 5, _month_number(a, full=True))
-        .when(s == 6, _month_number(b, full=False))
-        .alias(m),
-        F.when(s.isin(1, 3, 4), c)
-        .when(s == 2, F.when(first_small, b).otherwise(a))
-        .when(s == 5, b)
-        .when(s == 6, a)
-        .cast("int")
-        .alias(d),
-    )
-    yy, mm, dd = F.col(y), F.col(m), F.col(d)
-    real_day = (
-        yy.isNotNull()
-        & mm.between(1, 12)
-        & (dd >= 1)
-        & (dd <= F.dayofmonth(F.last_day(F.make_date(yy, mm, F.lit(1)))))
-    )
-    staged = staged.withColumn(out, F.when(real_day, F.make_date(yy, mm, dd)))
-    return staged.drop(text, shape, g1, g2, g3, y, m, d)
+    staged = staged.withColumn(shape, _shape(F.col(text))).withColumn(tokens, _tokens(F.col(text)))
+    year, month, day = _ymd(F.col(shape), F.col(tokens))
+    staged = staged.select("*", year.alias(y), month.alias(m), day.alias(d))
+    staged = staged.withColumn(out, _real_date(F.col(y), F.col(m), F.col(d)))
+    return staged.drop(text, shape, tokens, y, m, d)
 
 
 def parsed_date(c: Column) -> Column:
     """Column form of :func:`with_parsed_date`, for one-off use on small inputs."""
     text = F.trim(F.coalesce(c, F.lit("")))
-    shape = _shape(text)
-    a, b, cc = (_group(text, shape, g) for g in (1, 2, 3))
-    first_small = a.cast("int") <= 12
-    yy = F.when(shape.isin(1, 3, 4), a).when(shape.isin(2, 5, 6), cc).cast("int")
-    mm = (
-        F.when(shape.isin(1, 3, 4), b.cast("int"))
-        .when(shape == 2, F.when(first_small, a).otherwise(b).cast("int"))
-        .when(shape == 5, _month_number(a, full=True))
-        .when(shape == 6, _month_number(b, full=False))
-    )
-    dd = (
-        F.when(shape.isin(1, 3, 4), cc)
-        .when(shape == 2, F.when(first_small, b).otherwise(a))
-        .when(shape == 5, b)
-        .when(shape == 6, a)
-        .cast("int")
-    )
-    real_day = (
-        yy.isNotNull()
-        & mm.between(1, 12)
-        & (dd >= 1)
-        & (dd <= F.dayofmonth(F.last_day(F.make_date(yy, mm, F.lit(1)))))
-    )
-    return F.when(real_day, F.make_date(yy, mm, dd))
+    return _real_date(*_ymd(_shape(text), _tokens(text)))
 
 
 def parse_sale_date(c: Column, fallback: dt.date = FALLBACK_DATE) -> Column:

@@ -69,10 +69,13 @@ def with_sale_dates_by_lookup(df: DataFrame, lines: DataFrame, fallback=FALLBACK
 
     Distinct date texts are bounded by the calendar times the handful of
     shapes a till writes, so the parsed lookup is small and is broadcast
-    after a size check; the per-line cost drops to a hash lookup.
+    after a size check; the per-line cost drops to a hash lookup. The lookup
+    is checkpointed (the session's checkpoint folder must be set) so that
+    later filters on the date columns are not pushed into the parsing
+    expressions.
     """
     texts = lines.select("sale_date").distinct()
-    parsed = broadcast_if_small(with_sale_dates(texts, fallback))
+    parsed = broadcast_if_small(with_sale_dates(texts, fallback).checkpoint(eager=True))
     return df.join(parsed, "sale_date", "left")
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tillstar.config import apply_recommended_conf, ensure_checkpoint_dir, work_root
 from tillstar.operators import feed as feed_ops
 from tillstar.operators import joins, masters
-from tillstar.plans import load
+from tillstar.plans import load, monitor, quality, registry, reports
 from tillstar.sources import extracts
 from tillstar.sources.warehouse import Warehouse
 
@@ -42,6 +42,7 @@ _LOADED: dict[tuple[str, str, str], Warehouse] = {}
 
 
 def feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    _session(spark, source_dir)
     return extracts.read_feed(spark, extracts.table_path(source_dir, SALES_FEED))
 
 
@@ -58,6 +59,12 @@ def scratch_root(spark: SparkSession, source_dir: str, kind: str) -> str:
     return f"{work_root(spark)}/tillstar-{_RUN_ID}/{kind}-{digest}"
 
 
+def _session(spark: SparkSession, source_dir: str) -> None:
+    """Session settings every job relies on; a checkpoint folder only where none is set."""
+    apply_recommended_conf(spark)
+    ensure_checkpoint_dir(spark, f"{scratch_root(spark, source_dir, 'work')}/_checkpoints")
+
+
 def _prepare(spark: SparkSession, root: str) -> Warehouse:
     apply_recommended_conf(spark)
     wh = Warehouse(spark, root)
@@ -207,3 +214,184 @@ def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def scan_dimension_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return batch_warehouse(spark, source_dir).dimension_keys()
+
+
+def star_join(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.star_join(batch_warehouse(spark, source_dir))
+
+
+def warehouse_incremental_load(
+    spark: SparkSession, source_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF
+) -> DataFrame:
+    """Final facts of the two-run load, with their dimension price and the run that loaded them."""
+    wh = incremental_warehouse(spark, source_dir, cutoff)
+    return (
+        wh.read("fact_sales")
+        .join(wh.read("dim_product").select("product_key", "product_id", F.col("price").alias("dim_price")), "product_key")
+        .join(wh.read("dim_customer").select("customer_key", "customer_id"), "customer_key")
+        .join(wh.read("dim_date").select("date_key", "full_date"), "date_key")
+        .select(
+            "order_id",
+            "product_id",
+            "customer_id",
+            "full_date",
+            "quantity",
+            "revenue",
+            "dim_price",
+            F.when(F.col("batch_id") == "run1", 1).otherwise(2).alias("load_run"),
+        )
+    )
+
+
+def dim_incremental_merge(spark: SparkSession, source_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """The product dimension after the two-run load, with the run that created each member."""
+    wh = incremental_warehouse(spark, source_dir, cutoff)
+    return wh.read("dim_product").select(
+        "product_key",
+        "product_id",
+        "product_category",
+        "price",
+        "supplier_key",
+        "store_key",
+        F.when(F.col("load_batch") == "run1", 1).otherwise(2).alias("first_run"),
+    )
+
+
+# Reports -------------------------------------------------------------------------
+
+
+def q01_top_products_by_day_type(spark: SparkSession, source_dir: str, year: int = reports.DEFAULT_YEAR) -> DataFrame:
+    return reports.q01_top_products_by_day_type(batch_warehouse(spark, source_dir), year)
+
+
+def q02_demographics(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.q02_demographics(batch_warehouse(spark, source_dir))
+
+
+def q03_category_by_occupation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.q03_category_by_occupation(batch_warehouse(spark, source_dir))
+
+
+def q04_gender_age_quarterly(spark: SparkSession, source_dir: str, year: int = reports.DEFAULT_YEAR) -> DataFrame:
+    return reports.q04_gender_age_quarterly(batch_warehouse(spark, source_dir), year)
+
+
+def q05_top_occupations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.q05_top_occupations(batch_warehouse(spark, source_dir))
+
+
+def q06_city_marital_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.q06_city_marital_monthly(batch_warehouse(spark, source_dir))
+
+
+def q06_city_marital_last_6_months(
+    spark: SparkSession, source_dir: str, as_of: dt.date = dt.date(2025, 12, 31)
+) -> DataFrame:
+    return reports.q06_city_marital_last_6_months(batch_warehouse(spark, source_dir), as_of)
+
+
+def q07_avg_by_stay(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.q07_avg_by_stay(batch_warehouse(spark, source_dir))
+
+
+def q08_top_cities(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.q08_top_cities(batch_warehouse(spark, source_dir))
+
+
+def q09_monthly_growth(spark: SparkSession, source_dir: str, year: int = reports.DEFAULT_YEAR) -> DataFrame:
+    return reports.q09_monthly_growth(batch_warehouse(spark, source_dir), year)
+
+
+def q10_day_type_by_age(spark: SparkSession, source_dir: str, year: int = reports.DEFAULT_YEAR) -> DataFrame:
+    return reports.q10_day_type_by_age(batch_warehouse(spark, source_dir), year)
+
+
+def q11_top_products_unordered(spark: SparkSession, source_dir: str, year: int = reports.DEFAULT_YEAR) -> DataFrame:
+    return reports.q11_top_products_unordered(batch_warehouse(spark, source_dir), year)
+
+
+def q12_store_quarterly_growth(spark: SparkSession, source_dir: str, year: int = reports.DEFAULT_YEAR) -> DataFrame:
+    return reports.q12_store_quarterly_growth(batch_warehouse(spark, source_dir), year)
+
+
+def q13_supplier_contribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.q13_supplier_contribution(batch_warehouse(spark, source_dir))
+
+
+def q14_seasonal_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.q14_seasonal_sales(batch_warehouse(spark, source_dir))
+
+
+def q15_monthly_volatility(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.q15_monthly_volatility(batch_warehouse(spark, source_dir))
+
+
+def q16_product_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.q16_product_affinity(batch_warehouse(spark, source_dir))
+
+
+def q17_revenue_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.q17_revenue_rollup(batch_warehouse(spark, source_dir))
+
+
+def q18_half_year_split(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.q18_half_year_split(batch_warehouse(spark, source_dir))
+
+
+def q19_revenue_spikes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.q19_revenue_spikes(batch_warehouse(spark, source_dir))
+
+
+def q20_store_quarterly_view(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.q20_store_quarterly_view(batch_warehouse(spark, source_dir))
+
+
+def top_products_overall(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.top_products_overall(batch_warehouse(spark, source_dir))
+
+
+def monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.monthly_revenue(batch_warehouse(spark, source_dir))
+
+
+def run_report(spark: SparkSession, source_dir: str, name: str = "q17_revenue_rollup", **params) -> DataFrame:
+    """Run any named report of :data:`tillstar.plans.registry.REPORTS` over the loaded warehouse."""
+    return registry.run_report(batch_warehouse(spark, source_dir), name, **params)
+
+
+# Monitoring and quality ------------------------------------------------------------
+
+
+def kpi_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return monitor.kpi_totals(batch_warehouse(spark, source_dir))
+
+
+def kpi_totals_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    return monitor.kpi_totals_approx(batch_warehouse(spark, source_dir))
+
+
+def recent_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return monitor.recent_sales(batch_warehouse(spark, source_dir))
+
+
+def audit_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.audit_reconciliation(enrich_with_products(spark, source_dir), batch_warehouse(spark, source_dir))
+
+
+def check_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_constraints(batch_warehouse(spark, source_dir))
+
+
+def load_quality_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.load_quality_summary(batch_warehouse(spark, source_dir))
+
+
+def unknown_customer_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.unknown_customer_sales(
+        enrich_with_products(spark, source_dir), clean_customer_master(spark, source_dir)
+    )
+
+
+def fallback_date_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    enriched = enrich_with_products(spark, source_dir)
+    return quality.fallback_date_sales(feed_ops.with_sale_dates_by_lookup(enriched, feed(spark, source_dir)))
