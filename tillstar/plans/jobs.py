@@ -34,7 +34,7 @@ CUSTOMER_MASTER = "customer_master"
 DEFAULT_CUTOFF = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
 
 _RUN_ID = uuid.uuid4().hex[:12]
-_LOCK = threading.Lock()
+_LOCK = threading.RLock()
 _LOADED: dict[tuple[str, str, str], Warehouse] = {}
 
 
