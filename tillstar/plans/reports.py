@@ -29,6 +29,19 @@ def facts(wh: Warehouse, year: int | None = None) -> DataFrame:
     return f
 
 
+def by_keys(wh: Warehouse, keys: list[str], year: int | None = None, quantity: bool = False) -> DataFrame:
+    """Fact revenue (and quantity, line count) pre-aggregated on the dimension keys a report joins on.
+
+    Aggregating before the dimension joins means only one row per key
+    combination crosses the network, whatever the fact volume, and a
+    dimension too large to broadcast is joined against that reduced set.
+    """
+    aggs = [money_sum("revenue").alias("revenue"), F.count("*").alias("lines")]
+    if quantity:
+        aggs.append(F.sum("quantity").cast("bigint").alias("quantity"))
+    return facts(wh, year).groupBy(*keys).agg(*aggs)
+
+
 def dim(wh: Warehouse, name: str, *columns: str) -> DataFrame:
     return wh.read(name).select(*columns)
 
@@ -43,8 +56,7 @@ def _dates(wh: Warehouse, year: int | None = None, *columns: str) -> DataFrame:
 def top_products_by_day_type(wh: Warehouse, year: int = DEFAULT_YEAR) -> DataFrame:
     """Top five products by revenue per (year, month name, day type), ties kept; unordered."""
     sales = (
-        facts(wh, year)
-        .select("date_key", "product_key", "revenue")
+        by_keys(wh, ["date_key", "product_key"], year)
         .join(_dates(wh, year, "year", "month_name", "weekday"), "date_key")
         .join(dim(wh, "dim_product", "product_key", "product_id"), "product_key")
         .withColumn("day_type", day_type(F.col("weekday")))
@@ -62,8 +74,7 @@ def q01_top_products_by_day_type(wh: Warehouse, year: int = DEFAULT_YEAR) -> Dat
 
 def q02_demographics(wh: Warehouse) -> DataFrame:
     return (
-        facts(wh)
-        .select("customer_key", "revenue")
+        by_keys(wh, ["customer_key"])
         .join(dim(wh, "dim_customer", "customer_key", "gender", "age", "city_category"), "customer_key")
         .groupBy("gender", "age", "city_category")
         .agg(money_sum("revenue").alias("total_purchase_amount"))
@@ -73,8 +84,7 @@ def q02_demographics(wh: Warehouse) -> DataFrame:
 
 def category_by_occupation(wh: Warehouse) -> DataFrame:
     return (
-        facts(wh)
-        .select("customer_key", "product_key", "revenue")
+        by_keys(wh, ["customer_key", "product_key"])
         .join(dim(wh, "dim_product", "product_key", "product_category"), "product_key")
         .join(dim(wh, "dim_customer", "customer_key", "occupation"), "customer_key")
         .groupBy("product_category", "occupation")
@@ -88,8 +98,7 @@ def q03_category_by_occupation(wh: Warehouse) -> DataFrame:
 
 def q04_gender_age_quarterly(wh: Warehouse, year: int = DEFAULT_YEAR) -> DataFrame:
     return (
-        facts(wh, year)
-        .select("date_key", "customer_key", "revenue")
+        by_keys(wh, ["date_key", "customer_key"], year)
         .join(_dates(wh, year, "year", "quarter"), "date_key")
         .join(dim(wh, "dim_customer", "customer_key", "gender", "age"), "customer_key")
         .groupBy("gender", "age", "year", "quarter")
@@ -111,7 +120,8 @@ def _city_marital(wh: Warehouse, since: dt.date | None = None) -> DataFrame:
         f = f.where(F.col("year") >= F.lit(since.year))
         dates = dates.where(F.col("full_date") >= F.lit(since))
     return (
-        f.select("date_key", "customer_key", "revenue")
+        f.groupBy("date_key", "customer_key")
+        .agg(money_sum("revenue").alias("revenue"))
         .join(dates, "date_key")
         .join(dim(wh, "dim_customer", "customer_key", "city_category", "marital_status"), "customer_key")
         .withColumn("marital_status", F.when(F.col("marital_status") == 1, "Married").otherwise("Single"))
@@ -144,19 +154,19 @@ def q06_city_marital_last_6_months(wh: Warehouse, as_of: dt.date | None = None)
 
 def q07_avg_by_stay(wh: Warehouse) -> DataFrame:
     return (
-        facts(wh)
-        .select("customer_key", "revenue")
+        by_keys(wh, ["customer_key"])
         .join(dim(wh, "dim_customer", "customer_key", "stay_in_current_city_years", "gender"), "customer_key")
         .groupBy("stay_in_current_city_years", "gender")
-        .agg(F.avg("revenue").cast("double").alias("average_purchase_amount"))
+        .agg(
+            (money_sum("revenue").cast("double") / F.sum("lines")).alias("average_purchase_amount")
+        )
         .orderBy("stay_in_current_city_years", "gender")
     )
 
 
 def q08_top_cities(wh: Warehouse) -> DataFrame:
     sales = (
-        facts(wh)
-        .select("customer_key", "product_key", "revenue")
+        by_keys(wh, ["customer_key", "product_key"])
         .join(dim(wh, "dim_product", "product_key", "product_category"), "product_key")
         .join(dim(wh, "dim_customer", "customer_key", "city_category"), "customer_key")
         .groupBy("product_category", "city_category")
@@ -168,8 +178,7 @@ def q08_top_cities(wh: Warehouse) -> DataFrame:
 
 def q09_monthly_growth(wh: Warehouse, year: int = DEFAULT_YEAR) -> DataFrame:
     monthly = (
-        facts(wh, year)
-        .select("date_key", "product_key", "revenue")
+        by_keys(wh, ["date_key", "product_key"], year)
         .join(_dates(wh, year, "year", "month"), "date_key")
         .join(dim(wh, "dim_product", "product_key", "product_category"), "product_key")
         .groupBy("product_category", "year", "month")
@@ -187,8 +196,7 @@ def q09_monthly_growth(wh: Warehouse, year: int = DEFAULT_YEAR) -> DataFrame:
 
 def q10_day_type_by_age(wh: Warehouse, year: int = DEFAULT_YEAR) -> DataFrame:
     return (
-        facts(wh, year)
-        .select("date_key", "customer_key", "revenue")
+        by_keys(wh, ["date_key", "customer_key"], year)
         .join(_dates(wh, year, "weekday"), "date_key")
         .join(dim(wh, "dim_customer", "customer_key", "age"), "customer_key")
         .withColumn("day_type", day_type(F.col("weekday")))
@@ -204,8 +212,7 @@ def q11_top_products_unordered(wh: Warehouse, year: int = DEFAULT_YEAR) -> DataF
 
 def q12_store_quarterly_growth(wh: Warehouse, year: int = DEFAULT_YEAR) -> DataFrame:
     quarterly = (
-        facts(wh, year)
-        .select("date_key", "store_key", "revenue")
+        by_keys(wh, ["date_key", "store_key"], year)
         .join(_dates(wh, year, "quarter"), "date_key")
         .join(dim(wh, "dim_store", "store_key", "store_name"), "store_key")
         .groupBy("store_name", "quarter")
@@ -219,8 +226,7 @@ def q12_store_quarterly_growth(wh: Warehouse, year: int = DEFAULT_YEAR) -> DataF
 
 def q13_supplier_contribution(wh: Warehouse) -> DataFrame:
     return (
-        facts(wh)
-        .select("store_key", "supplier_key", "product_key", "revenue")
+        by_keys(wh, ["store_key", "supplier_key", "product_key"])
         .join(dim(wh, "dim_store", "store_key", "store_name"), "store_key")
         .join(dim(wh, "dim_supplier", "supplier_key", "supplier_name"), "supplier_key")
         .join(dim(wh, "dim_product", "product_key", "product_id"), "product_key")
@@ -232,8 +238,7 @@ def q13_supplier_contribution(wh: Warehouse) -> DataFrame:
 
 def q14_seasonal_sales(wh: Warehouse) -> DataFrame:
     return (
-        facts(wh)
-        .select("date_key", "product_key", "revenue")
+        by_keys(wh, ["date_key", "product_key"])
         .join(dim(wh, "dim_product", "product_key", "product_category"), "product_key")
         .join(_dates(wh, None, "season"), "date_key")
         .groupBy("product_category", "season")
@@ -244,8 +249,7 @@ def q14_seasonal_sales(wh: Warehouse) -> DataFrame:
 
 def q15_monthly_volatility(wh: Warehouse) -> DataFrame:
     monthly = (
-        facts(wh)
-        .select("date_key", "store_key", "supplier_key", "revenue")
+        by_keys(wh, ["date_key", "store_key", "supplier_key"])
         .join(dim(wh, "dim_store", "store_key", "store_name"), "store_key")
         .join(dim(wh, "dim_supplier", "supplier_key", "supplier_name"), "supplier_key")
         .join(_dates(wh, None, "year", "month"), "date_key")
@@ -284,8 +288,7 @@ def q16_product_affinity(wh: Warehouse, top: int = 5, seed_products: int = 64) -
 
 def q17_revenue_rollup(wh: Warehouse) -> DataFrame:
     rolled = (
-        facts(wh)
-        .select("date_key", "store_key", "supplier_key", "product_key", "revenue")
+        by_keys(wh, ["date_key", "store_key", "supplier_key", "product_key"])
         .join(_dates(wh, None, "year"), "date_key")
         .join(dim(wh, "dim_store", "store_key", "store_name"), "store_key")
         .join(dim(wh, "dim_supplier", "supplier_key", "supplier_name"), "supplier_key")
@@ -311,8 +314,7 @@ def q18_half_year_split(wh: Warehouse) -> DataFrame:
     month = F.col("month")
     first_half = month <= 6
     return (
-        facts(wh)
-        .select("date_key", "product_key", "revenue", "quantity")
+        by_keys(wh, ["date_key", "product_key"], quantity=True)
         .join(_dates(wh, None, "month"), "date_key")
         .join(dim(wh, "dim_product", "product_key", "product_id"), "product_key")
         .groupBy("product_id")
@@ -367,7 +369,11 @@ SELECT s.store_name,
        d.quarter,
        CAST(SUM(f.revenue) AS DECIMAL(22,2)) AS total_sales,
        CAST(SUM(f.quantity) AS BIGINT) AS total_quantity
-FROM parquet.`{facts}` f
+FROM (
+    SELECT store_key, date_key, SUM(revenue) AS revenue, SUM(quantity) AS quantity
+    FROM parquet.`{facts}`
+    GROUP BY store_key, date_key
+) f
 JOIN parquet.`{stores}` s ON f.store_key = s.store_key
 JOIN parquet.`{dates}` d ON f.date_key = d.date_key
 GROUP BY s.store_name, d.year, d.quarter
@@ -411,8 +417,7 @@ def top_products_overall(wh: Warehouse, top: int = 5) -> DataFrame:
 
 def monthly_revenue(wh: Warehouse) -> DataFrame:
     return (
-        facts(wh)
-        .select("date_key", "revenue")
+        by_keys(wh, ["date_key"])
         .join(_dates(wh, None, "year", "month"), "date_key")
         .groupBy("year", "month")
         .agg(money_sum("revenue").alias("monthly_revenue"))
