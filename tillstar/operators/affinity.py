@@ -33,10 +33,13 @@ def pair_counts(baskets: DataFrame) -> DataFrame:
     return joined.groupBy("item1", "item2").agg(F.count("*").cast("bigint").alias("together"))
 
 
-def top_pairs(
+def frequent_pairs(
     df: DataFrame, basket_col: str, item_col: str, top: int = 5, seed_items: int = 64
 ) -> DataFrame:
-    """The ``top`` pairs with the most shared baskets, ties broken by the item ids."""
+    """Every pair whose count reaches the lower bound; the ``top`` best pairs are among them.
+
+    ``df`` should be materialised (cached or stored): it is read several times.
+    """
     baskets = df.select(F.col(basket_col).alias("basket"), F.col(item_col).alias("item")).distinct()
     support = baskets.groupBy("item").agg(F.count("*").alias("support"))
     seeds = support.orderBy(F.col("support").desc(), "item").limit(seed_items).select("item")
@@ -49,5 +52,12 @@ def top_pairs(
     )
     bound = int(best["kth"]) if best["n"] == top else 1
     frequent = broadcast_if_small(support.where(F.col("support") >= bound).select("item"))
-    counted = pair_counts(baskets.join(frequent, "item")).where(F.col("together") >= bound)
+    return pair_counts(baskets.join(frequent, "item")).where(F.col("together") >= bound)
+
+
+def top_pairs(
+    df: DataFrame, basket_col: str, item_col: str, top: int = 5, seed_items: int = 64
+) -> DataFrame:
+    """The ``top`` pairs with the most shared baskets, ties broken by the item ids."""
+    counted = frequent_pairs(df, basket_col, item_col, top, seed_items)
     return counted.orderBy(F.col("together").desc(), "item1", "item2").limit(top)
