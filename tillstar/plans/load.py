@@ -161,11 +161,26 @@ def _merge(wh: Warehouse, table: str, candidates: DataFrame, natural: str, key:
     wh.append(table, fresh.withColumn("load_batch", F.lit(batch_id)))
 
 
+def batch_members(matched: DataFrame) -> DataFrame:
+    """Distinct customers, sale dates and feed files of a batch's matched lines, in one pass.
+
+    A single grouping-sets aggregate (map-side partial, so hot values collapse
+    before the shuffle); ``gid`` tells the three sets apart.
+    """
+    return matched.groupingSets(
+        [["customer_id"], ["full_date"], ["feed_file"]], "customer_id", "full_date", "feed_file"
+    ).agg(F.min("received_at").alias("received_at"), F.grouping_id().alias("gid"))
+
+
+CUSTOMER_SET, DATE_SET, FILE_SET = 3, 5, 6
+
+
 def load_dimensions(wh: Warehouse, batch_id: str, masters: Masters) -> DataFrame:
     """Append the batch's new dimension members; returns the product-level view (cached)."""
     wh.ensure_checkpoint_dir()
     matched = matched_lines(wh, batch_id)
     products = product_first_seen(matched).cache()
+    members = batch_members(matched).cache()
 
     suppliers = first_value_per_key(products, ["supplier_id"], "supplier_name", ["first_seen"])
     _merge(wh, "dim_supplier", suppliers, "supplier_id", "supplier_key", batch_id)
@@ -175,16 +190,18 @@ def load_dimensions(wh: Warehouse, batch_id: str, masters: Masters) -> DataFrame
     )
     _merge(wh, "dim_store", stores, "store_id", "store_key", batch_id)
 
-    customer_ids = matched.select("customer_id").distinct()
+    customer_ids = members.where(F.col("gid") == CUSTOMER_SET).select("customer_id")
     customers = lookup_customers(customer_ids, masters.customers)
     _merge(wh, "dim_customer", customers, "customer_id", "customer_key", batch_id)
 
-    dates = matched.select("full_date").distinct().select(*calendar_columns(F.col("full_date")))
+    dates = members.where(F.col("gid") == DATE_SET).select(*calendar_columns(F.col("full_date")))
     fresh_dates = new_members(wh.read_or_none("dim_date"), dates, "full_date")
     wh.append("dim_date", fresh_dates.withColumn("load_batch", F.lit(batch_id)))
 
-    supplier_keys = broadcast_if_small(wh.read("dim_supplier").select("supplier_id", "supplier_key"))
-    store_keys = broadcast_if_small(wh.read("dim_store").select("store_id", "store_key"))
+    # The dimension tables are small Parquet folders: Spark broadcasts them
+    # after checking their size on disk against its broadcast threshold.
+    supplier_keys = wh.read("dim_supplier").select("supplier_id", "supplier_key")
+    store_keys = wh.read("dim_store").select("store_id", "store_key")
     product_rows = (
         products.join(supplier_keys, "supplier_id")
         .join(store_keys, "store_id")
@@ -198,17 +215,24 @@ def load_dimensions(wh: Warehouse, batch_id: str, masters: Masters) -> DataFrame
     )
     _merge(wh, "dim_product", product_rows, "product_id", "product_key", batch_id)
 
-    files = matched.groupBy("feed_file").agg(F.min("received_at").alias("received_at"))
+    files = members.where(F.col("gid") == FILE_SET).select("feed_file", "received_at")
     registry = wh.read_or_none("feed_files")
     fresh_files = dense_index(
         new_members(registry, files, "feed_file"), ["received_at", "feed_file"], "file_seq", next_key(registry, "file_seq")
     )
     wh.append("feed_files", fresh_files.withColumn("load_batch", F.lit(batch_id)))
+    members.unpersist()
     return products
 
 
 def load_facts(wh: Warehouse, batch_id: str, products: DataFrame) -> None:
-    """Resolve the five keys of every matched line and replace the batch's fact partitions."""
+    """Resolve the five keys of every matched line and replace the batch's fact partitions.
+
+    Product, supplier and store keys are resolved once per product (a small,
+    cached product-level table) and reach the lines in one join; customer and
+    file keys come from their tables. Each of these sides is broadcast when
+    Spark's size check allows, else joined by shuffle with skew splitting.
+    """
     matched = matched_lines(wh, batch_id)
     product_keys = (
         products.select("product_id", "supplier_id", "store_id")
@@ -221,8 +245,8 @@ def load_facts(wh: Warehouse, batch_id: str, products: DataFrame) -> None:
     file_seqs = wh.read("feed_files").select("feed_file", "file_seq")
     facts = (
         matched.join(broadcast_if_small(product_keys), "product_id")
-        .join(broadcast_if_small(customer_keys), "customer_id")
-        .join(broadcast_if_small(file_seqs), "feed_file")
+        .join(customer_keys, "customer_id")
+        .join(file_seqs, "feed_file")
         .select(
             (F.shiftleft(F.col("file_seq"), FILE_SEQ_SHIFT) + F.col("line_no")).alias("sales_id"),
             "customer_key",
