@@ -9,6 +9,7 @@ jobs.
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
@@ -26,6 +27,58 @@ def oracle(name: str) -> str:
     return body.replace("{prelude}", _read("_cleaning"))
 
 
+# Names of the common table expressions of the cleaning prelude.
+PRELUDE_TABLES = [
+    "feed",
+    "dedup",
+    "quantities",
+    "typed",
+    "pm_filled",
+    "pm",
+    "cm_filled",
+    "cm",
+    "date_texts",
+    "date_parts",
+    "parsed_dates",
+    "enriched",
+    "sales",
+    "suppliers",
+    "stores",
+    "wh",
+]
+
+# The split of the two-run load and the product extract of the second run:
+# the refreshed extract's rows first, then the original extract's rows.
+CUTOFF = "TIMESTAMPTZ '2025-07-01 00:00:00+00'"
+REFRESHED_PRODUCTS = (
+    "(SELECT line_no, product_id, product_category, price, supplier_id, supplier_name, store_id, store_name "
+    "FROM product_master_update UNION ALL "
+    "SELECT line_no + (SELECT coalesce(max(line_no), 0) FROM product_master_update), product_id, product_category, "
+    "price, supplier_id, supplier_name, store_id, store_name FROM product_master) AS product_master"
+)
+
+
+def prelude_for_run(suffix: str, feed_filter: str, products: str = "product_master") -> str:
+    """The cleaning prelude over a filtered feed and a given product extract, tables renamed ``<name>_<suffix>``."""
+    text = _read("_cleaning").strip()
+    text = re.sub(r"^WITH\s*", "", text)
+    text = text.replace("FROM sales_feed", f"FROM (SELECT * FROM sales_feed WHERE {feed_filter}) AS sales_feed")
+    text = text.replace("FROM product_master\n", f"FROM {products}\n")
+    for table in sorted(PRELUDE_TABLES, key=len, reverse=True):
+        text = re.sub(rf"\b{table}\b(?!\.parquet)", f"{table}_{suffix}", text)
+    return text
+
+
+def incremental_oracle() -> str:
+    return _read("warehouse_incremental_load").format(
+        run1=prelude_for_run("run1", f"received_at < {CUTOFF}"),
+        run2=prelude_for_run("run2", f"received_at >= {CUTOFF}", REFRESHED_PRODUCTS),
+    )
+
+
 ORACLE_SQL: dict[str, str] = {
-    path.stem: oracle(path.stem) for path in sorted(SQL_DIR.glob("*.sql")) if not path.stem.startswith("_")
+    path.stem: oracle(path.stem)
+    for path in sorted(SQL_DIR.glob("*.sql"))
+    if not path.stem.startswith("_") and path.stem != "warehouse_incremental_load"
 }
+ORACLE_SQL["warehouse_incremental_load"] = incremental_oracle()
