@@ -52,16 +52,17 @@ class Masters:
 
     products: DataFrame
     customers: DataFrame
+    cached: tuple[DataFrame, ...] = ()
 
     @classmethod
     def clean(cls, product_extract: DataFrame, customer_extract: DataFrame) -> Masters:
         products = clean_product_master(product_extract).cache()
         customers = clean_customer_master(customer_extract).cache()
-        return cls(broadcast_if_small(products), broadcast_if_small(customers))
+        return cls(broadcast_if_small(products), broadcast_if_small(customers), (products, customers))
 
     def release(self) -> None:
-        self.products.unpersist()
-        self.customers.unpersist()
+        for df in self.cached:
+            df.unpersist()
 
 
 def loaded_pairs(wh: Warehouse, exclude_batch: str) -> DataFrame:
@@ -286,10 +287,17 @@ def load_batch(
     *,
     drop_loaded: bool = True,
     deduped: DataFrame | None = None,
+    masters: Masters | None = None,
 ) -> dict[str, int]:
-    """Load one batch of scanned feed lines into the warehouse; returns its line counts."""
+    """Load one batch of scanned feed lines into the warehouse; returns its line counts.
+
+    ``masters`` may hold masters already cleaned by the caller (a stream
+    cleans its static masters once); otherwise the extracts are cleaned here.
+    """
     wh.ensure_checkpoint_dir()
-    masters = Masters.clean(product_extract, customer_extract)
+    owned = masters is None
+    if owned:
+        masters = Masters.clean(product_extract, customer_extract)
     try:
         counts = stage_lines(wh, lines, masters, batch_id, drop_loaded=drop_loaded, deduped=deduped)
         write_rejects(wh, batch_id)
@@ -298,7 +306,8 @@ def load_batch(
         products.unpersist()
         write_load_log(wh, batch_id, counts)
     finally:
-        masters.release()
+        if owned:
+            masters.release()
     return counts
 
 

@@ -128,6 +128,30 @@ def _repeats(df: DataFrame, column: str) -> DataFrame:
     return per_value.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("v"))
 
 
+def _orphans(wh: Warehouse, df: DataFrame, table: str) -> list[tuple[str, DataFrame]]:
+    """Rows whose foreign key has no parent, one count per foreign-key column.
+
+    The child table is first reduced to (key value, rows) for all its foreign
+    keys in one grouping-sets pass, so only distinct key values meet the parent
+    tables, never the child rows themselves.
+    """
+    columns = list(FOREIGN_KEYS.get(table, {}))
+    if not columns:
+        return []
+    per_value = df.groupingSets([[c] for c in columns], *columns).agg(
+        F.count("*").alias("n"), F.grouping_id().alias("gid")
+    )
+    out = []
+    for i, column in enumerate(columns):
+        mask = (1 << len(columns)) - 1 - (1 << (len(columns) - 1 - i))
+        values = per_value.where(F.col("gid") == mask).select(column, "n")
+        parent = FOREIGN_KEYS[table][column]
+        parents = wh.read(parent).select(F.col(PRIMARY_KEYS[parent]).alias(column))
+        missing = values.join(parents, column, "left_anti").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("v"))
+        out.append((f"fk:{column}", missing))
+    return out
+
+
 def _table_checks(wh: Warehouse, table: str) -> DataFrame:
     df = wh.read(table)
     checks: list[tuple[str, Column]] = []
@@ -137,13 +161,7 @@ def _table_checks(wh: Warehouse, table: str) -> DataFrame:
         checks.append((f"not_null:{column}", F.count_if(F.col(column).isNull())))
     for column, width in WIDTHS.get(table, {}).items():
         checks.append((f"width:{column}", F.count_if(F.char_length(F.col(column)) > width)))
-    looked = df
-    for column, parent in FOREIGN_KEYS.get(table, {}).items():
-        flag = f"__has_{column}"
-        parents = wh.read(parent).select(F.col(PRIMARY_KEYS[parent]).alias(column)).distinct()
-        looked = looked.join(parents.withColumn(flag, F.lit(True)), column, "left")
-        checks.append((f"fk:{column}", F.count_if(F.col(flag).isNull())))
-    counted = looked.agg(*[expr.cast("bigint").alias(f"c{i}") for i, (_, expr) in enumerate(checks)])
+    counted = df.agg(*[expr.cast("bigint").alias(f"c{i}") for i, (_, expr) in enumerate(checks)])
     rows = counted.select(
         F.inline(
             F.array(
@@ -154,6 +172,7 @@ def _table_checks(wh: Warehouse, table: str) -> DataFrame:
     repeats = [(f"pk:{pk}", _repeats(df, pk))]
     if table in UNIQUE_KEYS:
         repeats.append((f"unique:{UNIQUE_KEYS[table]}", _repeats(df, UNIQUE_KEYS[table])))
+    repeats += _orphans(wh, df, table)
     for rule, counted_repeats in repeats:
         rows = rows.unionByName(counted_repeats.select(F.lit(rule).alias("rule"), F.col("v").cast("bigint").alias("violations")))
     return rows.groupBy("rule").agg(F.sum("violations").cast("bigint").alias("violations")).select(
@@ -170,43 +189,48 @@ def check_constraints(wh: Warehouse) -> DataFrame:
     return out
 
 
+SUMMARY_SCHEMA = (
+    "lines_read bigint, duplicate_lines bigint, rejected_lines bigint, unmatched_lines bigint, facts bigint, "
+    "unknown_customer_facts bigint, fallback_date_facts bigint, zero_price_facts bigint"
+)
+
+
 def load_quality_summary(wh: Warehouse, batch_id: str = "batch") -> DataFrame:
-    """What one batch load read, dropped, rejected, failed to match and loaded."""
-    log = wh.read("load_log").where(F.col("batch_id") == F.lit(batch_id))
-    matched = load.staging(wh, batch_id, load.MATCHED)
-    flags = matched.agg(
-        F.count_if(F.col("date_fallback")).cast("bigint").alias("fallback_date_facts"),
-        F.count_if(F.col("price") == 0).cast("bigint").alias("zero_price_facts"),
+    """What one batch load read, dropped, rejected, failed to match and loaded.
+
+    Three one-row aggregates (the batch's log entry, flags over its staged
+    lines, unknown customers among its facts) are combined into one row.
+    """
+    log = wh.read("load_log").where(F.col("batch_id") == F.lit(batch_id)).first()
+    flags = (
+        load.staging(wh, batch_id, load.MATCHED)
+        .agg(
+            F.count_if(F.col("date_fallback")).alias("fallback"),
+            F.count_if(F.col("price") == 0).alias("zero_price"),
+        )
+        .first()
     )
-    facts = wh.read("fact_sales").where(F.col("batch_id") == F.lit(batch_id))
-    customers = wh.read("dim_customer").select("customer_key", "gender")
     unknown = (
-        facts.select("customer_key")
-        .join(customers, "customer_key")
-        .agg(F.count_if(F.col("gender").isNull()).cast("bigint").alias("unknown_customer_facts"))
-    )
-    counts = log.select(
-        "lines_read",
-        (F.col("lines_read") - F.col("unique_lines")).alias("duplicate_lines"),
-        "rejected_lines",
-        "unmatched_lines",
-        F.col("matched_lines").alias("facts"),
-        F.lit(1).alias("__one"),
+        wh.read("fact_sales")
+        .where(F.col("batch_id") == F.lit(batch_id))
+        .select("customer_key")
+        .join(wh.read("dim_customer").select("customer_key", "gender"), "customer_key")
+        .agg(F.count_if(F.col("gender").isNull()).alias("unknown"))
+        .first()
     )
-    return (
-        counts.join(unknown.withColumn("__one", F.lit(1)), "__one")
-        .join(flags.withColumn("__one", F.lit(1)), "__one")
-        .select(
-            "lines_read",
-            "duplicate_lines",
-            "rejected_lines",
-            "unmatched_lines",
-            "facts",
-            "unknown_customer_facts",
-            "fallback_date_facts",
-            "zero_price_facts",
-        )
+    if log is None:
+        return wh.spark.createDataFrame([], SUMMARY_SCHEMA)
+    row = (
+        log["lines_read"],
+        log["lines_read"] - log["unique_lines"],
+        log["rejected_lines"],
+        log["unmatched_lines"],
+        log["matched_lines"],
+        unknown["unknown"],
+        flags["fallback"],
+        flags["zero_price"],
     )
+    return wh.spark.createDataFrame([row], SUMMARY_SCHEMA)
 
 
 def unknown_customer_sales(enriched: DataFrame, customers: DataFrame) -> DataFrame:
