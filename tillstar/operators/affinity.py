@@ -39,9 +39,10 @@ def frequent_pairs(
     """Every pair whose count reaches the lower bound; the ``top`` best pairs are among them.
 
     ``df`` should be materialised (cached or stored): it is read several times.
+    The per-item supports (one row per item) are computed once.
     """
     baskets = df.select(F.col(basket_col).alias("basket"), F.col(item_col).alias("item")).distinct()
-    support = baskets.groupBy("item").agg(F.count("*").alias("support"))
+    support = baskets.groupBy("item").agg(F.count("*").alias("support")).checkpoint(eager=True)
     seeds = support.orderBy(F.col("support").desc(), "item").limit(seed_items).select("item")
     seed_pairs = pair_counts(baskets.join(F.broadcast(seeds), "item"))
     best = (
