@@ -19,6 +19,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Injects runtime filters on the big side of selective joins (the check of
+    # new lines against the stored fact history).
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
 }
 
 

@@ -65,11 +65,22 @@ class Masters:
             df.unpersist()
 
 
-def loaded_pairs(wh: Warehouse, exclude_batch: str) -> DataFrame:
-    """(order_id, product_id) of every stored fact outside ``exclude_batch``."""
+def loaded_pairs(wh: Warehouse, exclude_batch: str, lines: DataFrame) -> DataFrame:
+    """(order_id, product_id) of stored facts outside ``exclude_batch`` whose order occurs in ``lines``.
+
+    The stored facts are first cut to the orders of the new lines (a semi-join
+    on order_id, which Spark can turn into a broadcast or a runtime filter),
+    so the history is scanned by one column and only matching facts travel.
+    """
     facts = wh.read("fact_sales").where(F.col("batch_id") != F.lit(exclude_batch))
-    products = broadcast_if_small(wh.read("dim_product").select("product_key", "product_id"))
-    return facts.select("order_id", "product_key").join(products, "product_key").select(*PAIR)
+    orders = lines.select("order_id").distinct()
+    products = wh.read("dim_product").select("product_key", "product_id")
+    return (
+        facts.select("order_id", "product_key")
+        .join(orders, "order_id", "left_semi")
+        .join(products, "product_key")
+        .select(*PAIR)
+    )
 
 
 def stage_lines(
@@ -95,7 +106,7 @@ def stage_lines(
     first = first.withColumn("pair_lines", F.col("pair_lines").cast("bigint"))
     loaded_flag = F.lit(False)
     if drop_loaded and wh.has_other_batches("fact_sales", batch_id):
-        marked = loaded_pairs(wh, batch_id).withColumn("__loaded", F.lit(True))
+        marked = loaded_pairs(wh, batch_id, first).withColumn("__loaded", F.lit(True))
         first = first.join(marked, PAIR, "left")
         loaded_flag = F.coalesce(F.col("__loaded"), F.lit(False))
     products = masters.products.withColumn("__matched", F.lit(True))
