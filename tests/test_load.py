@@ -169,3 +169,16 @@ def test_empty_warehouse_kpis(spark, tmp_root):
     wh.create_star_schema()
     assert tuple(monitor.kpi_totals(wh).first()) == (0, Decimal("0.00"), 0)
     assert tuple(monitor.kpi_totals_approx(wh).first()) == (0, Decimal("0.00"), 0)
+
+
+def test_dimension_key_map(spark, tmp_root):
+    wh, _ = _load(spark, tmp_root)
+    keys = {(r["dimension"], r["natural_key"]): r["surrogate_key"] for r in wh.dimension_keys().collect()}
+    assert keys[("date", "2017-03-04")] == 20170304
+    assert {k[1] for k in keys if k[0] == "store"} == {"0", "1", "2"}
+    assert {k[1] for k in keys if k[0] == "supplier"} == {"7", "8"}
+    assert {k[1] for k in keys if k[0] == "customer"} == {"C1", "C2", "C9"}
+    assert {k[1] for k in keys if k[0] == "product"} == {"P1", "P2", "P3"}
+    for dimension in ("customer", "product", "store", "supplier"):
+        values = [v for k, v in keys.items() if k[0] == dimension]
+        assert len(values) == len(set(values)) and all(v is not None for v in values)
