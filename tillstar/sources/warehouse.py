@@ -21,8 +21,6 @@ Layout (all Parquet):
 
 from __future__ import annotations
 
-import os
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -192,11 +190,3 @@ class Warehouse:
             out = out.unionByName(part)
         return out
 
-
-def local_root(path: str) -> str:
-    """Strip a ``file:`` scheme for use with local path functions."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def join_path(*parts: str) -> str:
-    return os.path.join(*parts)
