@@ -42,15 +42,18 @@ _LOADED: dict[tuple[str, str, str], Warehouse] = {}
 
 
 def feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sales feed, every line, nulls in the five text fields read as empty text."""
     _session(spark, source_dir)
     return extracts.read_feed(spark, extracts.table_path(source_dir, SALES_FEED))
 
 
 def product_extract(spark: SparkSession, source_dir: str, name: str = PRODUCT_MASTER) -> DataFrame:
+    """A product extract by column name, its price column found among the accepted spellings."""
     return extracts.read_products(spark, extracts.table_path(source_dir, name))
 
 
 def customer_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer extract by column name."""
     return extracts.read_customers(spark, extracts.table_path(source_dir, CUSTOMER_MASTER))
 
 
@@ -110,18 +113,22 @@ def run_incremental(wh: Warehouse, spark: SparkSession, source_dir: str, cutoff:
 
 
 def scan_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every feed line, repeats included, with its arrival columns."""
     return feed(spark, source_dir)
 
 
 def clean_product_master(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One cleaned row per product id: first extract row, typed price and ids."""
     return masters.clean_product_master(product_extract(spark, source_dir))
 
 
 def clean_customer_master(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One cleaned row per customer id: first extract row, marital status as an integer."""
     return masters.clean_customer_master(customer_extract(spark, source_dir))
 
 
 def clean_price_column(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw price text of every row of both product extracts, from the first accepted price column."""
     return extracts.price_texts(
         {
             name: extracts.read_text_table(spark, extracts.table_path(source_dir, name))
@@ -131,18 +138,22 @@ def clean_price_column(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dedup_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first feed line of each (order_id, product_id) pair in arrival order."""
     return feed_ops.dedup_transactions(feed(spark, source_dir))
 
 
 def clean_type_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deduplicated lines with an integer quantity, typed."""
     return feed_ops.clean_type_transactions(dedup_transactions(spark, source_dir))
 
 
 def rejected_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deduplicated lines set aside because their quantity is not an integer."""
     return feed_ops.rejected_transactions(dedup_transactions(spark, source_dir))
 
 
 def clean_parse_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distinct sale-date text with the date it reads as and whether the fallback was taken."""
     return feed_ops.clean_parse_dates(feed(spark, source_dir))
 
 
@@ -151,30 +162,36 @@ def _products_for_join(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def enrich_with_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed lines joined to the cleaned product master; lines of unknown products drop out."""
     return joins.enrich_with_products(clean_type_transactions(spark, source_dir), _products_for_join(spark, source_dir))
 
 
 def unmatched_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed lines whose product is not in the product master, so they are not loaded."""
     return joins.unmatched_transactions(
         clean_type_transactions(spark, source_dir), _products_for_join(spark, source_dir)
     )
 
 
 def lookup_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Enriched lines with their customer's attributes; unknown customers keep null attributes."""
     enriched = enrich_with_products(spark, source_dir).select("order_id", "product_id", "customer_id")
     customers = joins.broadcast_if_small(clean_customer_master(spark, source_dir))
     return joins.lookup_customers(enriched, customers)
 
 
 def audit_duplicate_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Feed lines, distinct (order_id, product_id) pairs, and the repeats dropped between them."""
     return feed_ops.audit_duplicate_count(feed(spark, source_dir))
 
 
 def master_key_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Master rows ignored because their id already appeared on an earlier line."""
     return masters.master_key_conflicts(product_extract(spark, source_dir), customer_extract(spark, source_dir))
 
 
 def unreadable_prices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Winning product rows whose price text could not be read and became 0."""
     return masters.unreadable_prices(product_extract(spark, source_dir))
 
 
@@ -189,34 +206,42 @@ def warehouse_batch_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact table of the batch-loaded warehouse."""
     return batch_warehouse(spark, source_dir).table("fact_sales")
 
 
 def dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer dimension of the batch-loaded warehouse."""
     return batch_warehouse(spark, source_dir).table("dim_customer")
 
 
 def dim_supplier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The supplier dimension of the batch-loaded warehouse."""
     return batch_warehouse(spark, source_dir).table("dim_supplier")
 
 
 def dim_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The store dimension of the batch-loaded warehouse."""
     return batch_warehouse(spark, source_dir).table("dim_store")
 
 
 def dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The product dimension of the batch-loaded warehouse."""
     return batch_warehouse(spark, source_dir).table("dim_product")
 
 
 def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The date dimension of the batch-loaded warehouse."""
     return batch_warehouse(spark, source_dir).table("dim_date")
 
 
 def scan_dimension_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Natural-to-surrogate key map of every dimension, for a later load to reuse."""
     return batch_warehouse(spark, source_dir).dimension_keys()
 
 
 def star_join(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every fact widened with the attributes of its five dimension members."""
     return reports.star_join(batch_warehouse(spark, source_dir))
 
 
@@ -261,96 +286,119 @@ def dim_incremental_merge(spark: SparkSession, source_dir: str, cutoff: dt.datet
 
 
 def q01_top_products_by_day_type(spark: SparkSession, source_dir: str, year: int = reports.DEFAULT_YEAR) -> DataFrame:
+    """Top five products by revenue per month name and day type in ``year``, ties kept."""
     return reports.q01_top_products_by_day_type(batch_warehouse(spark, source_dir), year)
 
 
 def q02_demographics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue by customer gender, age band and city category."""
     return reports.q02_demographics(batch_warehouse(spark, source_dir))
 
 
 def q03_category_by_occupation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue by product category and customer occupation."""
     return reports.q03_category_by_occupation(batch_warehouse(spark, source_dir))
 
 
 def q04_gender_age_quarterly(spark: SparkSession, source_dir: str, year: int = reports.DEFAULT_YEAR) -> DataFrame:
+    """Revenue by gender, age band and quarter within ``year``."""
     return reports.q04_gender_age_quarterly(batch_warehouse(spark, source_dir), year)
 
 
 def q05_top_occupations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top five occupations by revenue within each product category, ties kept."""
     return reports.q05_top_occupations(batch_warehouse(spark, source_dir))
 
 
 def q06_city_marital_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue by city category, marital label and month, all dates."""
     return reports.q06_city_marital_monthly(batch_warehouse(spark, source_dir))
 
 
 def q06_city_marital_last_6_months(
     spark: SparkSession, source_dir: str, as_of: dt.date = dt.date(2025, 12, 31)
 ) -> DataFrame:
+    """As the monthly city and marital report, for dates from six months before ``as_of``."""
     return reports.q06_city_marital_last_6_months(batch_warehouse(spark, source_dir), as_of)
 
 
 def q07_avg_by_stay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Average revenue per fact line by stay length and gender."""
     return reports.q07_avg_by_stay(batch_warehouse(spark, source_dir))
 
 
 def q08_top_cities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top five city categories by revenue within each product category, ties kept."""
     return reports.q08_top_cities(batch_warehouse(spark, source_dir))
 
 
 def q09_monthly_growth(spark: SparkSession, source_dir: str, year: int = reports.DEFAULT_YEAR) -> DataFrame:
+    """Month-on-month revenue growth per product category within ``year``."""
     return reports.q09_monthly_growth(batch_warehouse(spark, source_dir), year)
 
 
 def q10_day_type_by_age(spark: SparkSession, source_dir: str, year: int = reports.DEFAULT_YEAR) -> DataFrame:
+    """Revenue by age band and weekday or weekend within ``year``."""
     return reports.q10_day_type_by_age(batch_warehouse(spark, source_dir), year)
 
 
 def q11_top_products_unordered(spark: SparkSession, source_dir: str, year: int = reports.DEFAULT_YEAR) -> DataFrame:
+    """The top-products-by-day-type rows without ordering."""
     return reports.q11_top_products_unordered(batch_warehouse(spark, source_dir), year)
 
 
 def q12_store_quarterly_growth(spark: SparkSession, source_dir: str, year: int = reports.DEFAULT_YEAR) -> DataFrame:
+    """Quarter-on-quarter revenue growth per store name within ``year``."""
     return reports.q12_store_quarterly_growth(batch_warehouse(spark, source_dir), year)
 
 
 def q13_supplier_contribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue by store name, supplier name and product."""
     return reports.q13_supplier_contribution(batch_warehouse(spark, source_dir))
 
 
 def q14_seasonal_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue by product category and season, years pooled."""
     return reports.q14_seasonal_sales(batch_warehouse(spark, source_dir))
 
 
 def q15_monthly_volatility(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Signed month-on-month revenue change per store and supplier pair."""
     return reports.q15_monthly_volatility(batch_warehouse(spark, source_dir))
 
 
 def q16_product_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five product pairs bought together in the most distinct orders."""
     return reports.q16_product_affinity(batch_warehouse(spark, source_dir))
 
 
 def q17_revenue_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue rolled up year, store, supplier, product with labelled subtotals."""
     return reports.q17_revenue_rollup(batch_warehouse(spark, source_dir))
 
 
 def q18_half_year_split(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and quantity per product for months 1-6, 7-12 and overall."""
     return reports.q18_half_year_split(batch_warehouse(spark, source_dir))
 
 
 def q19_revenue_spikes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product-days above twice the product's mean daily revenue."""
     return reports.q19_revenue_spikes(batch_warehouse(spark, source_dir))
 
 
 def q20_store_quarterly_view(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Defines the store_quarterly_sales view over the warehouse and reads it."""
     return reports.q20_store_quarterly_view(batch_warehouse(spark, source_dir))
 
 
 def top_products_overall(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five products with the highest all-time revenue."""
     return reports.top_products_overall(batch_warehouse(spark, source_dir))
 
 
 def monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per calendar year and month."""
     return reports.monthly_revenue(batch_warehouse(spark, source_dir))
 
 
@@ -363,35 +411,43 @@ def run_report(spark: SparkSession, source_dir: str, name: str = "q17_revenue_ro
 
 
 def kpi_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact lines, total revenue and distinct customers of the warehouse."""
     return monitor.kpi_totals(batch_warehouse(spark, source_dir))
 
 
 def kpi_totals_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headline figures with an estimated distinct-customer count."""
     return monitor.kpi_totals_approx(batch_warehouse(spark, source_dir))
 
 
 def recent_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 100 latest facts with their revenue, newest first."""
     return monitor.recent_sales(batch_warehouse(spark, source_dir))
 
 
 def audit_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, revenue and quantity recomputed from the sources against the loaded facts."""
     return quality.audit_reconciliation(enrich_with_products(spark, source_dir), batch_warehouse(spark, source_dir))
 
 
 def check_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Violations of key, uniqueness, not-null, width and foreign-key rules per table."""
     return quality.check_constraints(batch_warehouse(spark, source_dir))
 
 
 def load_quality_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the batch load read, dropped, rejected, failed to match and loaded."""
     return quality.load_quality_summary(batch_warehouse(spark, source_dir))
 
 
 def unknown_customer_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loaded lines whose customer id is not in the customer master."""
     return quality.unknown_customer_sales(
         enrich_with_products(spark, source_dir), clean_customer_master(spark, source_dir)
     )
 
 
 def fallback_date_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loaded lines whose sale date could not be read and took the fallback date."""
     enriched = enrich_with_products(spark, source_dir)
     return quality.fallback_date_sales(feed_ops.with_sale_dates_by_lookup(enriched, feed(spark, source_dir)))
