@@ -55,10 +55,17 @@ def test_top_pairs_matches_brute_force(spark):
     baskets += [("", item) for item in items]
     baskets += baskets[:50]  # repeated lines count once
     df = spark.createDataFrame(baskets, "o string, p string")
-    got = [(r["item1"], r["item2"], r["together"]) for r in top_pairs(df, "o", "p", 5, seed_items=4).collect()]
     counts = _brute_force_pairs(baskets)
     expected = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:5]
-    assert got == [(a, b, n) for (a, b), n in expected]
+    # Both the direct count (few pairs) and the pruned count (limit forced to 0).
+    for limit in (None, "0"):
+        if limit is not None:
+            spark.conf.set("spark.tillstar.directPairLimit", limit)
+        try:
+            got = [(r["item1"], r["item2"], r["together"]) for r in top_pairs(df, "o", "p", 5, seed_items=4).collect()]
+        finally:
+            spark.conf.unset("spark.tillstar.directPairLimit")
+        assert got == [(a, b, n) for (a, b), n in expected]
 
 
 def _spike_warehouse(spark, root, daily_quantities):
