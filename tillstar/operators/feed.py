@@ -11,6 +11,18 @@ from tillstar.operators.broadcast import broadcast_if_small
 from tillstar.operators.first_wins import first_per_key
 from tillstar.schemas import FEED_ARRIVAL
 
+__all__ = [
+    "PAIR",
+    "audit_duplicate_count",
+    "clean_parse_dates",
+    "clean_type_transactions",
+    "dedup_transactions",
+    "first_per_key",
+    "rejected_transactions",
+    "with_sale_dates",
+    "with_sale_dates_by_lookup",
+]
+
 PAIR = ["order_id", "product_id"]
 TYPED_COLUMNS = ["order_id", "customer_id", "product_id", "quantity", "sale_date", "received_at", "feed_file", "line_no"]
 INVALID_QUANTITY = "invalid_quantity"

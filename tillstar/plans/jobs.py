@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.config import apply_recommended_conf, ensure_checkpoint_dir, work_root
+from tillstar.functions import cleaning
 from tillstar.operators import feed as feed_ops
 from tillstar.operators import joins, masters
 from tillstar.plans import load, monitor, quality, registry, reports
@@ -427,7 +428,16 @@ def recent_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def audit_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows, revenue and quantity recomputed from the sources against the loaded facts."""
-    return quality.audit_reconciliation(enrich_with_products(spark, source_dir), batch_warehouse(spark, source_dir))
+    # Only the columns the totals need travel through the dedup: the first
+    # line per pair is chosen by arrival position, whatever else it holds.
+    lines = feed(spark, source_dir).select("received_at", "feed_file", "line_no", "order_id", "product_id", "quantity")
+    first = feed_ops.first_per_key(lines, feed_ops.PAIR, ["received_at", "feed_file", "line_no"])
+    typed = first.select(
+        "product_id", cleaning.quantity_value(F.col("quantity")).alias("quantity")
+    ).where(F.col("quantity").isNotNull())
+    prices = joins.broadcast_if_small(clean_product_master(spark, source_dir).select("product_id", "price"))
+    expected = typed.join(prices, "product_id")
+    return quality.audit_reconciliation(expected, batch_warehouse(spark, source_dir))
 
 
 def check_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
