@@ -118,6 +118,25 @@ def scan_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     return feed(spark, source_dir)
 
 
+def scan_product_master(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The product extract as text, by column name, its price column under the name ``price``."""
+    return product_extract(spark, source_dir).select(
+        "line_no",
+        "product_id",
+        "product_category",
+        F.col("price_text").alias("price"),
+        "supplier_id",
+        "supplier_name",
+        "store_id",
+        "store_name",
+    )
+
+
+def scan_customer_master(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer extract as text, by column name."""
+    return customer_extract(spark, source_dir)
+
+
 def clean_product_master(spark: SparkSession, source_dir: str) -> DataFrame:
     """One cleaned row per product id: first extract row, typed price and ids."""
     return masters.clean_product_master(product_extract(spark, source_dir))
