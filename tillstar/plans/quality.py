@@ -122,33 +122,39 @@ FOREIGN_KEYS = {
 }
 
 
-def _repeats(df: DataFrame, column: str) -> DataFrame:
-    """Surplus repeats of non-null values of ``column`` (rows beyond the first per value)."""
-    per_value = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("n"))
-    return per_value.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("v"))
+def _per_value_counts(df: DataFrame, columns: list[str]) -> DataFrame:
+    """(value, rows) for each of ``columns`` in one grouping-sets pass over ``df``.
 
-
-def _orphans(wh: Warehouse, df: DataFrame, table: str) -> list[tuple[str, DataFrame]]:
-    """Rows whose foreign key has no parent, one count per foreign-key column.
-
-    The child table is first reduced to (key value, rows) for all its foreign
-    keys in one grouping-sets pass, so only distinct key values meet the parent
-    tables, never the child rows themselves.
+    Map-side partial aggregation reduces every column to its distinct values
+    before the shuffle, so key checks never move the table's rows themselves.
     """
-    columns = list(FOREIGN_KEYS.get(table, {}))
-    if not columns:
-        return []
-    per_value = df.groupingSets([[c] for c in columns], *columns).agg(
+    return df.groupingSets([[c] for c in columns], *columns).agg(
         F.count("*").alias("n"), F.grouping_id().alias("gid")
     )
+
+
+def _values_of(per_value: DataFrame, columns: list[str], column: str) -> DataFrame:
+    i = columns.index(column)
+    mask = (1 << len(columns)) - 1 - (1 << (len(columns) - 1 - i))
+    return per_value.where(F.col("gid") == mask).select(column, "n")
+
+
+def _key_checks(wh: Warehouse, df: DataFrame, table: str) -> list[tuple[str, DataFrame]]:
+    """Surplus repeats of the primary and natural keys and orphaned foreign keys of one table."""
+    pk = PRIMARY_KEYS[table]
+    unique = [UNIQUE_KEYS[table]] if table in UNIQUE_KEYS else []
+    foreign = list(FOREIGN_KEYS.get(table, {}))
+    columns = [pk, *unique, *foreign]
+    per_value = _per_value_counts(df, columns)
     out = []
-    for i, column in enumerate(columns):
-        mask = (1 << len(columns)) - 1 - (1 << (len(columns) - 1 - i))
-        values = per_value.where(F.col("gid") == mask).select(column, "n")
+    for column, rule in [(pk, f"pk:{pk}"), *[(u, f"unique:{u}") for u in unique]]:
+        values = _values_of(per_value, columns, column).where(F.col(column).isNotNull())
+        out.append((rule, values.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("v"))))
+    for column in foreign:
         parent = FOREIGN_KEYS[table][column]
         parents = wh.read(parent).select(F.col(PRIMARY_KEYS[parent]).alias(column))
-        missing = values.join(parents, column, "left_anti").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("v"))
-        out.append((f"fk:{column}", missing))
+        missing = _values_of(per_value, columns, column).join(parents, column, "left_anti")
+        out.append((f"fk:{column}", missing.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("v"))))
     return out
 
 
@@ -169,12 +175,8 @@ def _table_checks(wh: Warehouse, table: str) -> DataFrame:
             )
         )
     )
-    repeats = [(f"pk:{pk}", _repeats(df, pk))]
-    if table in UNIQUE_KEYS:
-        repeats.append((f"unique:{UNIQUE_KEYS[table]}", _repeats(df, UNIQUE_KEYS[table])))
-    repeats += _orphans(wh, df, table)
-    for rule, counted_repeats in repeats:
-        rows = rows.unionByName(counted_repeats.select(F.lit(rule).alias("rule"), F.col("v").cast("bigint").alias("violations")))
+    for rule, counted_keys in _key_checks(wh, df, table):
+        rows = rows.unionByName(counted_keys.select(F.lit(rule).alias("rule"), F.col("v").cast("bigint").alias("violations")))
     return rows.groupBy("rule").agg(F.sum("violations").cast("bigint").alias("violations")).select(
         F.lit(table).alias("table_name"), "rule", "violations"
     )
