@@ -25,10 +25,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.cleaning import round_half_up
+from tillstar.functions.cleaning import quantity_value, round_half_up
 from tillstar.functions.dates import FALLBACK_DATE, calendar_columns, date_key
 from tillstar.operators.feed import INVALID_QUANTITY, PAIR, dedup_transactions, with_sale_dates_by_lookup
-from tillstar.functions.cleaning import quantity_value
 from tillstar.operators.first_wins import first_value_per_key
 from tillstar.operators.joins import PRODUCT_ATTRIBUTES, broadcast_if_small, lookup_customers
 from tillstar.operators.keys import assign_keys, dense_index, new_members, next_key

@@ -161,9 +161,12 @@ class Warehouse:
         return df.where(F.col("batch_id") != F.lit(batch_id)).limit(1).count() > 0
 
     def row_counts(self) -> DataFrame:
-        """One row per star table: its name and the rows it holds."""
-        rows = [(name, self.read(name).count()) for name in STAR_TABLES]
-        return self.spark.createDataFrame(rows, "table_name string, row_count bigint")
+        """One row per star table: its name and the rows it holds (one job; Parquet footers answer the counts)."""
+        out = None
+        for name in STAR_TABLES:
+            counted = self.read(name).agg(F.lit(name).alias("table_name"), F.count("*").cast("bigint").alias("row_count"))
+            out = counted if out is None else out.unionByName(counted)
+        return out
 
     def dimension_keys(self) -> DataFrame:
         """Natural-to-surrogate key map of every dimension; a missing table adds no rows."""
