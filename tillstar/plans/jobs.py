@@ -422,6 +422,11 @@ def monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.monthly_revenue(batch_warehouse(spark, source_dir))
 
 
+def basket_size_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number of orders by how many distinct products they hold."""
+    return reports.basket_size_distribution(batch_warehouse(spark, source_dir))
+
+
 def run_report(spark: SparkSession, source_dir: str, name: str = "q17_revenue_rollup", **params) -> DataFrame:
     """Run any named report of :data:`tillstar.plans.registry.REPORTS` over the loaded warehouse."""
     return registry.run_report(batch_warehouse(spark, source_dir), name, **params)

@@ -38,6 +38,7 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
     "q20_store_quarterly_view": reports.q20_store_quarterly_view,
     "top_products_overall": reports.top_products_overall,
     "monthly_revenue": reports.monthly_revenue,
+    "basket_size_distribution": reports.basket_size_distribution,
     "star_join": reports.star_join,
     "kpi_totals": monitor.kpi_totals,
     "kpi_totals_approx": monitor.kpi_totals_approx,

@@ -431,6 +431,17 @@ def top_products_overall(wh: Warehouse, top: int = 5) -> DataFrame:
     )
 
 
+def basket_size_distribution(wh: Warehouse) -> DataFrame:
+    """Number of orders by how many distinct products they hold (the input that sizes pair counting)."""
+    per_order = facts(wh).groupBy("order_id").agg(F.count_distinct("product_key").alias("products_per_order"))
+    return (
+        per_order.groupBy("products_per_order")
+        .agg(F.count("*").alias("orders"))
+        .select(F.col("products_per_order").cast("bigint"), F.col("orders").cast("bigint"))
+        .orderBy("products_per_order")
+    )
+
+
 def monthly_revenue(wh: Warehouse) -> DataFrame:
     return (
         by_keys(wh, ["date_key"])
