@@ -474,6 +474,11 @@ def load_quality_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.load_quality_summary(batch_warehouse(spark, source_dir))
 
 
+def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per arrival month: loaded lines, lines dated more than 14 days before their file arrived, largest gap."""
+    return quality.late_arrivals(batch_warehouse(spark, source_dir))
+
+
 def unknown_customer_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Loaded lines whose customer id is not in the customer master."""
     return quality.unknown_customer_sales(

@@ -235,6 +235,28 @@ def load_quality_summary(wh: Warehouse, batch_id: str = "batch") -> DataFrame:
     return wh.spark.createDataFrame([row], SUMMARY_SCHEMA)
 
 
+def late_arrivals(wh: Warehouse, days: int = 14) -> DataFrame:
+    """Per month of arrival: loaded lines, those whose sale date lies more than ``days`` before their
+    file arrived, and the largest such gap. Lines whose date fell back are left out: their date is not real.
+    """
+    lines = wh.read("_staging").where(F.col("status") == F.lit(load.MATCHED)).where(~F.col("date_fallback"))
+    gap = F.datediff(F.to_date("received_at"), F.col("full_date"))
+    return (
+        lines.select(
+            F.year("received_at").alias("arrival_year"),
+            F.month("received_at").alias("arrival_month"),
+            gap.alias("days_late"),
+        )
+        .groupBy("arrival_year", "arrival_month")
+        .agg(
+            F.count("*").cast("bigint").alias("lines"),
+            F.count_if(F.col("days_late") > days).cast("bigint").alias("late_lines"),
+            F.max("days_late").alias("max_days_late"),
+        )
+        .orderBy("arrival_year", "arrival_month")
+    )
+
+
 def unknown_customer_sales(enriched: DataFrame, customers: DataFrame) -> DataFrame:
     """Enriched lines whose customer_id has no row in the cleaned customer master."""
     return enriched.join(customers.select("customer_id"), "customer_id", "left_anti").select(
