@@ -16,6 +16,7 @@ from tillstar.llm import (
     chat,
     exact_dedup,
     mixing,
+    near_duplicates,
     packing,
     token_files,
     tokens,
@@ -99,3 +100,8 @@ def mixed_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     return mixing.with_source(sized, ends).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * mixing.copies()).alias("taken")
     )
+
+
+def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The group of every document under 80 % equal five-word shingles."""
+    return near_duplicates.groups(table(spark, source_dir, "documents"))
