@@ -151,11 +151,14 @@ def full_sets(docs: DataFrame, members: DataFrame, common: tuple[np.ndarray, np.
                 yield pa.RecordBatch.from_arrays(columns, ["node", "shingles", *others])
 
     others = [f"prefix_{i}" for i in range(1, len(ORDERS))]
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(
-        members.select("node").distinct(), "node", "left_semi"
+    # The join leaves equal nodes together, so keeping one row of each moves nothing.
+    texts = (
+        docs.select(F.col("doc_id").cast("long").alias("node"), "text")
+        .join(members.select("node").distinct(), "node", "left_semi")
+        .dropDuplicates(["node"])
     )
     schema = ", ".join(["node long, shingles array<long>", *(f"{x} array<long>" for x in others)])
-    return texts.select(F.col("node").alias("doc_id"), "text").mapInArrow(rows, schema).dropDuplicates(["node"])
+    return texts.select(F.col("node").alias("doc_id"), "text").mapInArrow(rows, schema)
 
 
 def linked(sets: list[np.ndarray]) -> np.ndarray:
