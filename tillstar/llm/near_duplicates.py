@@ -31,7 +31,7 @@ PERCENT = 80
 ORDERS = (0, 0x5851F42D4C957F2D)
 # So many of the commonest shingles are known by name to all tasks. Which they
 # are decides how fast the join is, never what it returns.
-COMMON = 1 << 18
+COMMON = 1 << 21
 # Shingles that a task counts at once, and that one block of a meeting holds.
 COUNTED = 1 << 22
 BLOCK = 1 << 18
