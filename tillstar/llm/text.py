@@ -18,7 +18,7 @@ LOWER = bytes(range(256)).lower()
 SHINGLE = 5
 
 # Bytes of text handled at once; working arrays take about 30 times as much.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[list(WHITESPACE)] = True

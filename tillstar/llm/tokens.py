@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 VOCABULARY = "word_bpe_49k.json"
-MOST_REMEMBERED = 1_000_000
+MOST_REMEMBERED = 600_000
 
 
 def vocabulary_file() -> str:
