@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillstar.llm import (
     chat,
     exact_dedup,
+    line_dedup,
     mixing,
     near_duplicates,
     packing,
@@ -102,6 +103,11 @@ def mixed_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The lines that an earlier line already says, nearly word for word, with their place."""
+    return line_dedup.repeated_lines(table(spark, source_dir, "documents"))
+
+
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """The group of every document under 80 % equal five-word shingles."""
     return near_duplicates.groups(table(spark, source_dir, "documents"))
