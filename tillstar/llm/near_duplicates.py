@@ -19,7 +19,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.llm.components import components
@@ -32,14 +32,18 @@ ORDERS = (0, 0x5851F42D4C957F2D)
 # So many of the commonest shingles are known by name to all tasks. Which they
 # are decides how fast the join is, never what it returns.
 COMMON = 1 << 21
+LISTED = np.uint64((1 << 23) - 1)
+Common = tuple[np.ndarray, np.ndarray, np.ndarray]
 # Shingles that a task counts at once, and that one block of a meeting holds.
 COUNTED = 1 << 22
 BLOCK = 1 << 18
 
 
-def common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def common_shingles(docs: DataFrame) -> Common:
     """The commonest shingles of the corpus, ascending, and how many documents hold them.
 
+    A third array tells most other shingles apart by their last bits alone.
+
     Every task counts all of its documents and reports shingles that it has
     seen twice, so a shingle in more documents than there are such counts is
     never missed.
@@ -76,22 +80,25 @@ def common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     )
     shingle, n = top["shingle"].to_numpy().view(np.uint64), top["n"].to_numpy()
     order = np.argsort(shingle)
-    return shingle[order], n[order]
+    listed = np.zeros(int(LISTED) + 1, bool)
+    listed[shingle & LISTED] = True
+    return shingle[order], n[order], listed
 
 
-def prefix(own: np.ndarray, common: tuple[np.ndarray, np.ndarray], key: int) -> np.ndarray:
+def prefix(own: np.ndarray, common: Common, key: int) -> np.ndarray:
     """The first shingles of a set in a global order: enough that two linked sets share one."""
-    names, counts = common
+    names, counts, listed = common
     frequency = np.zeros(len(own), np.int64)
-    if len(names):
-        at = np.minimum(np.searchsorted(names, own), len(names) - 1)
-        frequency = np.where(names[at] == own, counts[at], 0)
+    maybe = np.flatnonzero(listed[own & LISTED])
+    if len(maybe):
+        at = np.minimum(np.searchsorted(names, own[maybe]), len(names) - 1)
+        frequency[maybe] = np.where(names[at] == own[maybe], counts[at], 0)
     order = np.lexsort((mixed(own ^ np.uint64(key)), frequency))
     least_shared = -(-PERCENT * len(own) // 100)
     return own[order[: len(own) - least_shared + 1]]
 
 
-def shingle_table(docs: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+def shingle_table(docs: DataFrame, common: Common) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``set_id`` (a digest of the set) and the prefix of the first order."""
 
     def rows(batches):
@@ -136,7 +143,20 @@ def meetings(prefixes: DataFrame) -> DataFrame:
     )
 
 
-def full_sets(docs: DataFrame, members: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+def of_like_size(met: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Leave out nodes whose set is too large or too small to link with any other of the meeting."""
+    by_size = Window.partitionBy("meeting").orderBy("n_shingles")
+    smaller, larger = F.lag("n_shingles").over(by_size), F.lead("n_shingles").over(by_size)
+    size = F.col("n_shingles")
+    return (
+        met.join(sizes, "node")
+        .withColumn("fits", (100 * smaller >= PERCENT * size) | (100 * size >= PERCENT * larger))
+        .where("fits")
+        .select("meeting", "node")
+    )
+
+
+def full_sets(docs: DataFrame, members: DataFrame, common: Common) -> DataFrame:
     """The whole shingle set of the nodes in ``members``, and their prefixes of the other orders."""
 
     def rows(batches):
@@ -240,7 +260,8 @@ def groups(docs: DataFrame) -> DataFrame:
         table.join(nodes, (table["set_id"] == nodes["set_id"]) & (table["doc_id"] == nodes["node"]))
         .select(F.array().cast("array<long>").alias("meeting"), "node", "prefix")
     )
-    met = stored(meetings(first), "meetings")
+    sizes = table.groupBy(F.col("doc_id").alias("node")).agg(F.max("n_shingles").alias("n_shingles"))
+    met = stored(of_like_size(meetings(first), sizes), "meetings")
     sets = stored(full_sets(known, met, common), "sets")
     for i in range(1, len(ORDERS)):
         met = meetings(met.join(sets.select("node", F.col(f"prefix_{i}").alias("prefix")), "node"))
