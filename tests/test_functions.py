@@ -110,3 +110,13 @@ def test_price_column_spellings(spark):
     none = spark.createDataFrame([(1, "1.00")], "line_no long, cost string")
     with pytest.raises(ValueError, match="price"):
         price_column(none)
+
+
+def test_ids_truncate_and_final_newlines_are_no_numbers(spark):
+    rows = [("7.9999999",), ("-7.9999999",), ("12\n",), ("0.5",), ("99999999999",)]
+    df = spark.createDataFrame(rows, "x string").select(
+        cleaning.parse_int_id(F.col("x")), cleaning.parse_marital_status(F.col("x")), cleaning.price_is_readable(F.col("x"))
+    )
+    assert [r[0] for r in df.collect()] == [7, -7, 0, 0, 0]
+    assert [r[1] for r in df.collect()] == [0] * 5
+    assert [r[2] for r in df.collect()] == [True, True, False, True, True]

@@ -182,3 +182,9 @@ def test_dimension_key_map(spark, tmp_root):
     for dimension in ("customer", "product", "store", "supplier"):
         values = [v for k, v in keys.items() if k[0] == dimension]
         assert len(values) == len(set(values)) and all(v is not None for v in values)
+
+
+def test_reset_empties_all_tables(spark, tmp_root):
+    wh, _ = _load(spark, tmp_root)
+    wh.create_star_schema(reset=True)
+    assert all(r["row_count"] == 0 for r in wh.row_counts().collect())

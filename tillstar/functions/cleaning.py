@@ -42,10 +42,10 @@ UNKNOWN = "Unknown"
 PRICE_COLUMN_NAMES = ["price", "Price", "price$", "Price$"]
 
 # A plain decimal number: optional sign, digits, optional point and digits.
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # An integer quantity: optional sign and ASCII digits (after trimming).
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DIGITS_ONLY = r"^[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+DIGITS_ONLY = r"^[0-9]+\z"
 
 
 def fill_missing(c: Column) -> Column:
@@ -71,7 +71,7 @@ def parse_price(c: Column) -> Column:
 
 def parse_int_id(c: Column) -> Column:
     """Supplier or store id text to int: a decimal number truncated toward zero, else 0."""
-    value = F.when(c.rlike(DECIMAL_TEXT), c.try_cast("decimal(38,6)").try_cast("int"))
+    value = F.when(c.rlike(DECIMAL_TEXT), F.substring_index(c, ".", 1).try_cast("int"))
     return F.coalesce(value, F.lit(0))
 
 

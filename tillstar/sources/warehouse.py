@@ -136,7 +136,8 @@ class Warehouse:
         for name in STAR_TABLES:
             if reset or not self.exists(name):
                 empty = self.spark.createDataFrame([], STORAGE_SCHEMAS[name])
-                writer = empty.write.mode("overwrite")
+                # Static, so that a reset also removes the partitions it writes no rows to.
+                writer = empty.write.mode("overwrite").option("partitionOverwriteMode", "static")
                 if name in PARTITIONS:
                     writer = writer.partitionBy(*PARTITIONS[name])
                 writer.parquet(self.path(name))
