@@ -34,9 +34,11 @@ ORDERS = (0, 0x5851F42D4C957F2D)
 COMMON = 1 << 21
 LISTED = np.uint64((1 << 23) - 1)
 Common = tuple[np.ndarray, np.ndarray, np.ndarray]
-# Shingles that a task counts at once, and that one block of a meeting holds.
+# Shingles that a task counts at once.
 COUNTED = 1 << 22
+# Shingles and nodes that one block of a meeting holds.
 BLOCK = 1 << 18
+BLOCK_NODES = 1 << 11
 
 
 def common_shingles(docs: DataFrame) -> Common:
@@ -127,7 +129,8 @@ def meetings(prefixes: DataFrame) -> DataFrame:
     """Split each ``meeting`` of nodes by the prefix shingles that they share.
 
     ``prefixes``: ``meeting``, ``node``, ``prefix``. All nodes of a meeting that
-    hold a shingle meet anew at the smallest of them.
+    hold a shingle meet anew at the smallest of them. Meetings are named by a
+    hash; two that share a name are compared together, which loses nothing.
     """
     held = prefixes.select("meeting", "node", F.explode("prefix").alias("shingle"))
     shared = (
@@ -138,22 +141,27 @@ def meetings(prefixes: DataFrame) -> DataFrame:
     )
     return (
         held.join(shared, ["meeting", "shingle"])
-        .select(F.concat("meeting", F.array("pivot")).alias("meeting"), "node")
+        .select(F.xxhash64("meeting", "pivot").alias("meeting"), "node")
         .distinct()
     )
 
 
 def of_like_size(met: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Leave out nodes whose set is too large or too small to link with any other of the meeting."""
+    """Leave out nodes whose set is too large or too small to link with any other of the meeting.
+
+    Only the distinct sizes of a meeting are put in order, not its nodes.
+    """
+    sized = stored(met.join(sizes, "node"), "sized-meetings")
     by_size = Window.partitionBy("meeting").orderBy("n_shingles")
     smaller, larger = F.lag("n_shingles").over(by_size), F.lead("n_shingles").over(by_size)
     size = F.col("n_shingles")
-    return (
-        met.join(sizes, "node")
-        .withColumn("fits", (100 * smaller >= PERCENT * size) | (100 * size >= PERCENT * larger))
+    fitting = (
+        sized.groupBy("meeting", "n_shingles")
+        .agg(F.count("*").alias("n"))
+        .withColumn("fits", (F.col("n") > 1) | (100 * smaller >= PERCENT * size) | (100 * size >= PERCENT * larger))
         .where("fits")
-        .select("meeting", "node")
     )
+    return sized.join(fitting, ["meeting", "n_shingles"], "left_semi").select("meeting", "node")
 
 
 def full_sets(docs: DataFrame, members: DataFrame, common: Common) -> DataFrame:
@@ -171,11 +179,9 @@ def full_sets(docs: DataFrame, members: DataFrame, common: Common) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, ["node", "shingles", *others])
 
     others = [f"prefix_{i}" for i in range(1, len(ORDERS))]
-    # The join leaves equal nodes together, so keeping one row of each moves nothing.
-    texts = (
-        docs.select(F.col("doc_id").cast("long").alias("node"), "text")
-        .join(members.select("node").distinct(), "node", "left_semi")
-        .dropDuplicates(["node"])
+    # While the ids are few enough to broadcast, no text is moved.
+    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(
+        members.select("node").distinct(), "node", "left_semi"
     )
     schema = ", ".join(["node long, shingles array<long>", *(f"{x} array<long>" for x in others)])
     return texts.select(F.col("node").alias("doc_id"), "text").mapInArrow(rows, schema)
@@ -210,14 +216,14 @@ def linked(sets: list[np.ndarray]) -> np.ndarray:
 def compare(met: DataFrame, sets: DataFrame) -> DataFrame:
     """Links (``a``, ``b``) between the nodes of each meeting, enough to connect all that are linked.
 
-    A meeting with more than ``BLOCK`` shingles is cut into blocks, and each
-    pair of its blocks is compared on its own.
+    A meeting with more than ``BLOCK`` shingles or ``BLOCK_NODES`` nodes is cut
+    into blocks, and each pair of its blocks is compared on its own.
     """
     members = met.join(sets.select("node", "shingles"), "node")
     blocks = (
         met.join(sets.select("node", F.size("shingles").alias("size")), "node")
         .groupBy("meeting")
-        .agg(F.ceil(F.sum("size") / BLOCK).cast("int").alias("blocks"))
+        .agg(F.ceil(F.greatest(F.sum("size") / BLOCK, F.count("*") / BLOCK_NODES)).cast("int").alias("blocks"))
     )
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     dealt = (
@@ -258,7 +264,7 @@ def groups(docs: DataFrame) -> DataFrame:
     )
     first = (
         table.join(nodes, (table["set_id"] == nodes["set_id"]) & (table["doc_id"] == nodes["node"]))
-        .select(F.array().cast("array<long>").alias("meeting"), "node", "prefix")
+        .select(F.lit(0).cast("long").alias("meeting"), "node", "prefix")
     )
     sizes = table.groupBy(F.col("doc_id").alias("node")).agg(F.max("n_shingles").alias("n_shingles"))
     met = stored(of_like_size(meetings(first), sizes), "meetings")
