@@ -179,10 +179,10 @@ def full_sets(docs: DataFrame, members: DataFrame, common: Common) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, ["node", "shingles", *others])
 
     others = [f"prefix_{i}" for i in range(1, len(ORDERS))]
-    # While the ids are few enough to broadcast, no text is moved.
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(
-        members.select("node").distinct(), "node", "left_semi"
-    )
+    # Written on their own, the ids have a known size: while Spark finds them
+    # small enough to broadcast, no text is moved.
+    wanted = stored(members.select("node").distinct(), "nodes")
+    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(wanted, "node", "left_semi")
     schema = ", ".join(["node long, shingles array<long>", *(f"{x} array<long>" for x in others)])
     return texts.select(F.col("node").alias("doc_id"), "text").mapInArrow(rows, schema)
 

@@ -12,6 +12,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Whether Spark deletes the shuffle files of a query when it ends.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the driver and all executors see."""
@@ -27,7 +30,15 @@ def new_folder(spark: SparkSession, name: str) -> str:
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once and return a DataFrame that reads it back."""
-    path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    """Write ``df`` once and return a DataFrame that reads it back.
+
+    Nothing needs the shuffle files of ``df`` after that, so Spark frees them at once.
+    """
+    conf, path = df.sparkSession.conf, new_folder(df.sparkSession, name)
+    before = conf.get(FREE_SHUFFLES)
+    conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(FREE_SHUFFLES, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
