@@ -22,6 +22,10 @@ RECOMMENDED_CONF = {
     # Injects runtime filters on the big side of selective joins (the check of
     # new lines against the stored fact history).
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    # Streaming state that never expires belongs on disk, not in executor memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
