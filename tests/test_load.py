@@ -85,6 +85,28 @@ def test_worked_example_batch_load(spark, tmp_root):
     assert [tuple(r) for r in pairs] == [("P1", "P2", 2)]
 
 
+def test_amounts_that_do_not_fit_are_set_aside(spark, tmp_root):
+    """Made-up lines: a quantity whose revenue is too large, and a product priced at a hundred million."""
+    at = fixtures.T0
+    rows = [
+        ("f1.csv", 1, at, "1", "C1", "P1", "2", "2017-01-07"),
+        ("f1.csv", 2, at, "2", "C1", "P1", "2000000000", "2017-01-07"),
+        ("f1.csv", 3, at, "3", "C1", "P9", "1", "2017-01-07"),
+    ]
+    dear = (6, "P9", "Toys", "100000000", "9", "Core", "3", "East")
+    products = spark.createDataFrame([*fixtures.PRODUCTS, dear], fixtures.PRODUCT_COLUMNS)
+    wh = Warehouse(spark, f"{tmp_root}/wh")
+    load.load_batch(
+        wh,
+        scan_transactions(fixtures.feed(spark, rows)),
+        product_extract(products),
+        customer_extract(fixtures.customers(spark)),
+    )
+    assert [r["order_id"] for r in wh.read("fact_sales").collect()] == ["1"]
+    rejects = sorted((r["order_id"], r["reason"]) for r in wh.read("rejects").collect())
+    assert rejects == [("2", "amount_too_large"), ("3", "amount_too_large")]
+
+
 def test_sales_ids_follow_arrival_order(spark, tmp_root):
     wh, _ = _load(spark, tmp_root)
     rows = (

@@ -26,6 +26,8 @@ __all__ = [
 PAIR = ["order_id", "product_id"]
 TYPED_COLUMNS = ["order_id", "customer_id", "product_id", "quantity", "sale_date", "received_at", "feed_file", "line_no"]
 INVALID_QUANTITY = "invalid_quantity"
+# The price or the revenue of the line does not fit its column.
+AMOUNT_TOO_LARGE = "amount_too_large"
 
 
 def dedup_transactions(lines: DataFrame, count_as: str | None = None) -> DataFrame:

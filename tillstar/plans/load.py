@@ -22,12 +22,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.cleaning import quantity_value, round_half_up
 from tillstar.functions.dates import FALLBACK_DATE, calendar_columns, date_key
-from tillstar.operators.feed import INVALID_QUANTITY, PAIR, dedup_transactions, with_sale_dates_by_lookup
+from tillstar.operators.feed import AMOUNT_TOO_LARGE, INVALID_QUANTITY, PAIR, dedup_transactions, with_sale_dates_by_lookup
 from tillstar.operators.first_wins import first_value_per_key
 from tillstar.operators.joins import PRODUCT_ATTRIBUTES, broadcast_if_small, lookup_customers
 from tillstar.operators.keys import assign_keys, dense_index, new_members, next_key
@@ -82,6 +82,16 @@ def loaded_pairs(wh: Warehouse, exclude_batch: str, lines: DataFrame) -> DataFra
     )
 
 
+def product_price() -> Column:
+    """The master price as the product dimension stores it; null when it is too large for that."""
+    return round_half_up(F.col("price")).try_cast(DIM_PRICE)
+
+
+def reject_reason() -> Column:
+    """Why a staged line was set aside."""
+    return F.when(F.col("quantity_value").isNull(), F.lit(INVALID_QUANTITY)).otherwise(F.lit(AMOUNT_TOO_LARGE))
+
+
 def stage_lines(
     wh: Warehouse,
     lines: DataFrame,
@@ -114,17 +124,17 @@ def stage_lines(
         first.withColumn("__already", loaded_flag)
         .withColumn("quantity_value", q)
         .join(products, "product_id", "left")
+        .withColumn("revenue", round_half_up(F.col("quantity_value") * F.col("price")).try_cast(REVENUE))
         .withColumn(
             "status",
             F.when(F.col("__already"), F.lit(ALREADY_LOADED))
             .when(F.col("quantity_value").isNull(), F.lit(REJECTED))
             .when(F.col("__matched").isNull(), F.lit(UNMATCHED))
+            .when(F.col("revenue").isNull() | product_price().isNull(), F.lit(REJECTED))
             .otherwise(F.lit(MATCHED)),
         )
     )
-    staged = with_sale_dates_by_lookup(staged, lines, fallback_date).withColumn(
-        "revenue", round_half_up(F.col("quantity_value") * F.col("price")).cast(REVENUE)
-    )
+    staged = with_sale_dates_by_lookup(staged, lines, fallback_date)
     wh.replace_batch("_staging", staged.withColumn("batch_id", F.lit(batch_id)))
     summary = (
         staging(wh, batch_id)
@@ -219,7 +229,7 @@ def load_dimensions(wh: Warehouse, batch_id: str, masters: Masters) -> DataFrame
         .select(
             "product_id",
             "product_category",
-            round_half_up(F.col("price")).cast(DIM_PRICE).alias("price"),
+            product_price().alias("price"),
             "supplier_key",
             "store_key",
         )
@@ -277,7 +287,7 @@ def load_facts(wh: Warehouse, batch_id: str, products: DataFrame) -> None:
 
 def write_rejects(wh: Warehouse, batch_id: str) -> None:
     rejected = staging(wh, batch_id, REJECTED).select(
-        *FEED_COLUMNS, F.lit(INVALID_QUANTITY).alias("reason"), "batch_id"
+        *FEED_COLUMNS, reject_reason().alias("reason"), "batch_id"
     )
     wh.replace_batch("rejects", rejected)
 
