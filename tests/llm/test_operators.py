@@ -116,6 +116,27 @@ def test_components_of_a_long_chain(spark):
     assert found == {**dict.fromkeys(range(41), 0), 80: 80, 85: 80, 90: 80}
 
 
+def test_repeated_lines_among_many_that_share_words(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "MEETING", 8)  # most words are crowded then
+    rng, known = np.random.default_rng(8), words(9, 60)
+    lines = [list(rng.choice(known, rng.integers(6, 40))) for _ in range(150)]
+    for line in lines[:100]:
+        for changes in (1, 2, 3):
+            lines.append([w if rng.random() > changes / len(line) else "new" for w in line])
+    order = rng.permutation(len(lines))
+    texts = [(i, "\n".join(" ".join(lines[j]) for j in order[i::20]), "a", "x") for i in range(20)]
+    seen, expected = [], set()
+    for doc_id, text, *_ in texts:
+        for n, line in enumerate(text.split("\n")):
+            own = set(line.split())
+            if len(own) >= line_dedup.LEAST_WORDS:
+                if any(100 * len(own & x) >= line_dedup.PERCENT * len(own | x) for x in seen):
+                    expected.add((doc_id, n))
+                seen.append(own)
+    assert expected
+    assert {tuple(r) for r in line_dedup.repeated_lines(spark.createDataFrame(texts, DOCS)).collect()} == expected
+
+
 def test_repeated_lines_equal_all_pairs(spark, docs, no_docs):
     line = words(5, 20)
     rows = [

@@ -3,15 +3,19 @@
 An exact set-similarity join over the lines of a corpus. A line is the set of
 its words, ordered from rare to common. Two lines whose sets are at least 80 %
 equal share a word within the first fifth of both, so only lines that share
-such a word meet. A pair is then ruled out by its lengths, or because too few
-words can follow the shared one, or else compared in full. The later line of a
-match goes.
+such a word meet. They meet with a signature of 128 bits in place of their
+words: a pair is ruled out by its lengths, or because its signatures differ in
+more bits than the sets may in words. Only lines that are left with a partner
+are compared in full, and the later line of a match goes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,10 +28,16 @@ LEAST_WORDS = 8
 # So many of the commonest words are ordered by their counts; the others come
 # before them, by hash. This decides how fast the join is, not what it returns.
 COMMON = 1 << 17
-# Words that one block of meeting lines holds.
+# Lines that meet in one block at a shared word; more are cut into blocks, and each pair of blocks meets.
+MEETING = 1 << 11
+# Rows and pairs of lines that a task looks at together.
+ROWS = 1 << 16
+BYTES = 1 << 25
+PAIRS = 1 << 21
+# Words that one block of lines holds that are compared in full.
 BLOCK = 1 << 17
 
-LINE_SCHEMA = "doc_id long, line int, size int, set_id binary, prefix array<long>"
+LINE_SCHEMA = "doc_id long, line int, size int, set_id binary, low long, high long, prefix array<long>"
 
 
 def words_by_line(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -80,6 +90,16 @@ def ordered_sets(words: np.ndarray, line: np.ndarray, common: tuple[np.ndarray,
     return words, line, np.flatnonzero(np.diff(line, prepend=-1))
 
 
+def signatures(words: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
+    """Two 64-bit halves per set. Each word flips one bit, so a word that two sets do not share changes at most one."""
+    bit = mixed(words ^ np.uint64(3)) & np.uint64(127)
+    flipped = np.uint64(1) << (bit & np.uint64(63))
+    return [
+        np.bitwise_xor.reduceat(np.where(bit >> np.uint64(6) == half, flipped, np.uint64(0)), first)
+        for half in (np.uint64(0), np.uint64(1))
+    ]
+
+
 def line_table(docs: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
     """One row per line with enough words: its place, a digest of its set and the set's prefix."""
 
@@ -100,20 +120,126 @@ def line_table(docs: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> DataFr
                 kept = size >= LEAST_WORDS
                 offsets = np.concatenate([[0], np.cumsum(length[kept])]).astype(np.int32)
                 lines = line[first][kept]
+                low, high = signatures(words, first)
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column("doc_id").take(pa.array(text[lines])),
                         pa.array(number[lines], pa.int32()),
                         pa.array(size[kept], pa.int32()),
                         pa.array([x.tobytes() for x in digest[kept]], pa.binary()),
+                        pa.array(low[kept].view(np.int64)),
+                        pa.array(high[kept].view(np.int64)),
                         pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat)),
                     ],
-                    ["doc_id", "line", "size", "set_id", "prefix"],
+                    ["doc_id", "line", "size", "set_id", "low", "high", "prefix"],
                 )
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(rows, LINE_SCHEMA)
 
 
+def near_pairs(
+    meeting: np.ndarray, size: np.ndarray, low: np.ndarray, high: np.ndarray, follow: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of lines of one meeting that may match.
+
+    Lines come sorted by meeting, then size, so the partners that a line's
+    length allows follow it in a run. ``follow`` counts a line's words from the
+    shared one on: if that is the first which two lines share, they share no more.
+    """
+    group = np.cumsum(np.diff(meeting, prepend=meeting[:1]) != 0) << 32
+    last = np.searchsorted(group + size, group + 100 * size // PERCENT, "right")
+    row = np.arange(len(size))
+    n = last - row - 1
+    ends, start = np.cumsum(n), 0
+    while start < len(row):
+        stop = max(start + 1, int(np.searchsorted(ends, ends[start] - n[start] + PAIRS, "right")))
+        part = n[start:stop]
+        a = np.repeat(row[start:stop], part)
+        b = a + 1 + np.arange(len(a)) - np.repeat(np.cumsum(part) - part, part)
+        differing = np.bitwise_count(low[a] ^ low[b]).astype(np.int64) + np.bitwise_count(high[a] ^ high[b])
+        # Of a + b words, matching sets share PERCENT / (100 + PERCENT) at least, each counted twice.
+        both = size[a] + size[b]
+        near = (100 + PERCENT) * differing <= (100 - PERCENT) * both
+        near &= (100 + PERCENT) * np.minimum(follow[a], follow[b]) >= PERCENT * both
+        yield a[near], b[near]
+        start = stop
+
+
+def reached(n: int, pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """For each of ``n`` lines the first that it reaches through pairs, itself included."""
+    a, b = (np.concatenate(x) for x in zip((np.zeros(0, np.int64),) * 2, *pairs))
+    first = np.arange(n)
+    while True:
+        least, before = np.minimum(first[a], first[b]), first.copy()
+        np.minimum.at(first, a, least)
+        np.minimum.at(first, b, least)
+        first = first[first]
+        if (first == before).all():
+            return first
+
+
+def whole_meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Put batches that are sorted by ``meeting`` together so that none of the meetings is cut."""
+    waiting, rows, size = [], 0, 0
+    for batch in batches:
+        waiting.append(batch)
+        rows, size = rows + batch.num_rows, size + batch.nbytes
+        if rows >= ROWS or size >= BYTES:
+            table = pa.Table.from_batches(waiting)
+            meeting = table["meeting"].to_numpy()
+            # The last meeting may go on in the next batch.
+            whole = int(np.searchsorted(meeting, meeting[-1]))
+            if whole:
+                yield table.slice(0, whole)
+            waiting, rows, size = table.slice(whole).to_batches(), 0, 0
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def candidates(sets: DataFrame) -> DataFrame:
+    """``pivot``, ``doc_id``, ``line``, ``size`` of lines that may match another line with the same pivot.
+
+    Any two lines that match have a pivot in common. Pivots are named by a
+    hash; two that share a name are compared together, which loses nothing.
+    """
+    held = sets.select("first.*").select(
+        "doc_id", "line", "size", "low", "high", F.posexplode("prefix").alias("place", "word")
+    )
+    crowded = stored(
+        held.groupBy("word")
+        .agg(F.ceil(F.count("*") / MEETING).cast("int").alias("blocks"))
+        .where("blocks > 1"),
+        "crowded-words",
+    )
+    own = F.pmod(F.xxhash64("doc_id", "line"), F.col("blocks")).cast("int")
+    pairs_of_blocks = F.transform(
+        F.sequence(F.lit(0), F.col("blocks") - 1), lambda x: F.xxhash64("word", F.least(own, x), F.greatest(own, x))
+    )
+    meeting = F.when(F.col("blocks").isNull(), F.array("word")).otherwise(pairs_of_blocks)
+    met = held.join(crowded, "word", "left").select(
+        F.explode(meeting).alias("meeting"), "doc_id", "line", "size", "low", "high", (F.col("size") - F.col("place")).alias("follow")
+    )
+
+    def rows(batches):
+        for table in whole_meetings(batches):
+            meeting, size, follow = (table[x].to_numpy().astype(np.int64) for x in ("meeting", "size", "follow"))
+            low, high = (table[x].to_numpy().view(np.uint64) for x in ("low", "high"))
+            order = np.lexsort((high, low, size, meeting))
+            first = reached(len(order), near_pairs(*(x[order] for x in (meeting, size, low, high, follow))))
+            partners = np.bincount(first, minlength=len(first))[first] > 1
+            root, kept = order[first[partners]], order[partners]
+            pivot = mixed(low[root] ^ mixed(high[root])).view(np.int64)
+            lines = table.select(["doc_id", "line", "size"]).take(pa.array(kept))
+            yield from lines.add_column(0, "pivot", pa.array(pivot)).combine_chunks().to_batches()
+
+    return (
+        met.repartition("meeting")
+        .sortWithinPartitions("meeting")
+        .mapInArrow(rows, "pivot long, doc_id long, line int, size int")
+        .distinct()
+    )
+
+
 def sets_of(docs: DataFrame, wanted: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
     """The ordered words of the lines in ``wanted`` (``doc_id``, ``line``)."""
 
@@ -145,33 +271,40 @@ def sets_of(docs: DataFrame, wanted: DataFrame, common: tuple[np.ndarray, np.nda
     return texts.mapInArrow(rows, "doc_id long, line int, words array<long>")
 
 
-def later_matches(sets: list[np.ndarray]) -> np.ndarray:
-    """Which of the sets, given from early to late, match an earlier one.
+def later_matches(meeting: np.ndarray, age: np.ndarray, words: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Which lines match an earlier one of their meeting (``age`` rises from early to late).
 
-    The sets are ordered from rare to common words. The first word that two
-    sets share bounds what they can share in all by what follows it in both.
+    ``first`` is where the words of each line begin. Lines come sorted by
+    meeting, then size. A line that has found its match is not compared again.
     """
-    size = np.array([len(x) for x in sets])
-    owner = np.repeat(np.arange(len(sets)), size)
-    place = np.arange(len(owner)) - np.repeat(np.cumsum(size) - size, size)
-    word = np.unique(np.concatenate(sets), return_inverse=True)[1]
-    order = np.lexsort((owner, word))
-    owner, place, word = owner[order], place[order], word[order]
-    first = np.flatnonzero(np.diff(word, prepend=-1))
-    groups = np.split(np.arange(len(word)), first[1:])
-    shared = np.zeros((len(sets), len(sets)), np.int32)
-    possible = np.zeros((len(sets), len(sets)), np.int32)
-    for group in groups:
-        if len(group) > 1:
-            a, left = owner[group], size[owner[group]] - place[group]
-            shared[np.ix_(a, a)] += 1
-            at = np.ix_(a, a)
-            possible[at] = np.maximum(possible[at], np.minimum(left[:, None], left))
-    both = size[:, None] + size
-    by_length = 100 * np.minimum(size[:, None], size) >= PERCENT * np.maximum(size[:, None], size)
-    by_place = (100 + PERCENT) * possible >= PERCENT * both
-    match = by_length & by_place & ((100 + PERCENT) * shared >= PERCENT * both)
-    return np.tril(match, -1).any(axis=1)
+    size = np.diff(first, append=len(words))
+    names, word = np.unique(words, return_inverse=True)
+    held = np.sort(np.repeat(np.arange(len(size)), size) * len(names) + word)
+    found = np.zeros(len(size), bool)
+
+    def match(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        n = size[a]
+        begin = np.cumsum(n) - n
+        own = word[np.repeat(first[a] - begin, n) + np.arange(n.sum())]
+        asked = np.repeat(b, n) * len(names) + own
+        at = np.minimum(np.searchsorted(held, asked), len(held) - 1)
+        shared = np.add.reduceat((held[at] == asked).astype(np.int64), begin)
+        return (100 + PERCENT) * shared >= PERCENT * (n + size[b])
+
+    for a, b in near_pairs(meeting, size, *signatures(words, first), size):
+        late, early = np.where(age[a] > age[b], a, b), np.where(age[a] > age[b], b, a)
+        order = np.argsort(late, kind="stable")
+        late, early = late[order], early[order]
+        turn, turns = np.arange(len(late)) - np.searchsorted(late, late), 1
+        while len(late):
+            now = np.flatnonzero(turn < turns)
+            part = np.cumsum(size[late[now]]) // PAIRS
+            for some in np.split(now, np.flatnonzero(np.diff(part)) + 1):
+                if len(some):
+                    found[late[some][match(late[some], early[some])]] = True
+            rest = (turn >= turns) & ~found[late]
+            late, early, turn, turns = late[rest], early[rest], turn[rest], 2 * turns
+    return found
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -185,17 +318,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     known = docs.where("doc_id is not null").select("doc_id", "text")
     common = common_words(known)
     lines = stored(line_table(known, common), "lines")
-    sets = stored(
-        lines.groupBy("set_id").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n")), "sets"
-    )
-    held = lines.join(
-        sets.select(F.col("first.doc_id").alias("doc_id"), F.col("first.line").alias("line"), "set_id"),
-        ["doc_id", "line", "set_id"],
-        "left_semi",
-    ).select("doc_id", "line", "size", F.explode("prefix").alias("word"))
-    place = F.struct("doc_id", "line")
-    shared = held.groupBy("word").agg(F.min(place).alias("pivot"), F.max(place).alias("last")).where("pivot < last")
-    met = stored(held.join(shared.drop("last"), "word").select("pivot", "doc_id", "line", "size").distinct(), "met")
+    one = F.min(F.struct("doc_id", "line", "size", "low", "high", "prefix")).alias("first")
+    sets = stored(lines.groupBy("set_id").agg(one, F.count("*").alias("n")), "sets")
+    met = stored(candidates(sets), "met")
     words = stored(sets_of(known, met.select("doc_id", "line"), common), "words")
     blocks = met.groupBy("pivot").agg(F.ceil(F.sum("size") / BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("doc_id", "line"), F.col("blocks")).cast("int")
@@ -203,20 +328,33 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         met.join(blocks, "pivot")
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("i", F.least("own", "other"))
-        .withColumn("j", F.greatest("own", "other"))
         .join(words, ["doc_id", "line"])
-        .select("pivot", "i", "j", "doc_id", "line", "words")
+        .select(
+            F.xxhash64("pivot", F.least("own", "other"), F.greatest("own", "other")).alias("meeting"),
+            "doc_id",
+            "line",
+            "words",
+        )
     )
 
-    def later(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("doc_id", "ascending"), ("line", "ascending")]).combine_chunks()
-        column = group["words"].combine_chunks()
-        flat, edges = column.values.to_numpy(), column.offsets.to_numpy()
-        found = later_matches([flat[a:b] for a, b in zip(edges, edges[1:])])
-        return group.select(["doc_id", "line"]).filter(pa.array(found))
-
-    near = dealt.groupBy("pivot", "i", "j").applyInArrow(later, "doc_id long, line int").distinct()
+    def later(batches):
+        for table in whole_meetings(batches):
+            size = pc.list_value_length(table["words"]).to_numpy()
+            meeting, doc_id, line = (table[x].to_numpy() for x in ("meeting", "doc_id", "line"))
+            order = np.lexsort((size, meeting))
+            age = np.argsort(np.lexsort((line[order], doc_id[order])))
+            column = table["words"].take(pa.array(order)).combine_chunks()
+            ends = np.cumsum(size[order], dtype=np.int64)
+            flat = column.flatten().to_numpy().view(np.uint64)
+            found = order[later_matches(meeting[order], age, flat, ends - size[order])]
+            yield from table.select(["doc_id", "line"]).take(pa.array(found)).combine_chunks().to_batches()
+
+    near = (
+        dealt.repartition("meeting")
+        .sortWithinPartitions("meeting")
+        .mapInArrow(later, "doc_id long, line int")
+        .distinct()
+    )
     near_sets = near.join(
         sets.select(F.col("first.doc_id").alias("doc_id"), F.col("first.line").alias("line"), "set_id"),
         ["doc_id", "line"],
@@ -225,7 +363,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     return (
         lines.select("doc_id", "line", "set_id")
         .join(repeated, "set_id")
-        .where(F.col("near") | (F.struct("doc_id", "line") != F.col("first")))
+        .where("near or doc_id <> first.doc_id or line <> first.line")
         .select("doc_id", "line")
     )
 
