@@ -57,14 +57,9 @@ def test_top_pairs_matches_brute_force(spark):
     df = spark.createDataFrame(baskets, "o string, p string")
     counts = _brute_force_pairs(baskets)
     expected = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:5]
-    # Both the direct count (few pairs) and the pruned count (limit forced to 0).
-    for limit in (None, "0"):
-        if limit is not None:
-            spark.conf.set("spark.tillstar.directPairLimit", limit)
-        try:
-            got = [(r["item1"], r["item2"], r["together"]) for r in top_pairs(df, "o", "p", 5, seed_items=4).collect()]
-        finally:
-            spark.conf.unset("spark.tillstar.directPairLimit")
+    # Two seed items give fewer than five pairs and so no bound; all items give the best one.
+    for seed_items in (2, 4, 40):
+        got = [(r["item1"], r["item2"], r["together"]) for r in top_pairs(df, "o", "p", 5, seed_items).collect()]
         assert got == [(a, b, n) for (a, b), n in expected]
 
 

@@ -13,9 +13,7 @@ one basket can be huge (every line with an empty order id lands in a single
    reaching ``L`` compete for the top k.
 
 When fewer than k seed pairs exist, ``L`` is 1 and every co-occurring pair is
-counted, so the answer is exact in all cases. When the baskets hold few pairs
-in total (the sum over baskets of size*(size-1)/2, computed first), they are
-all counted directly: the work is then bounded by that proven total. The per-basket self-join is a
+counted, so the answer is exact in all cases. The per-basket self-join is a
 shuffle join on the basket id; adaptive execution splits a hot basket.
 """
 
@@ -24,16 +22,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.broadcast import broadcast_if_small
-
-
-DEFAULT_DIRECT_PAIR_LIMIT = 50_000_000
-
-
-def direct_pair_limit(df: DataFrame) -> int:
-    value = df.sparkSession.conf.get("spark.tillstar.directPairLimit", None)
-    return int(value) if value else DEFAULT_DIRECT_PAIR_LIMIT
-
 
 def pair_counts(baskets: DataFrame) -> DataFrame:
     """(item1, item2, together) for items sharing a basket, item1 < item2 by code point."""
@@ -48,14 +36,10 @@ def frequent_pairs(
 ) -> DataFrame:
     """Every pair whose count reaches the lower bound; the ``top`` best pairs are among them.
 
-    ``df`` should be materialised (cached or stored): it is read several times.
-    The per-item supports (one row per item) are computed once.
+    ``df`` should be stored, as it is read several times, and hold each item of
+    a basket once. The per-item supports (one row per item) are computed once.
     """
-    baskets = df.select(F.col(basket_col).alias("basket"), F.col(item_col).alias("item")).distinct()
-    sizes = baskets.groupBy("basket").agg(F.count("*").alias("k"))
-    total_pairs = sizes.agg(F.coalesce(F.sum(F.col("k") * (F.col("k") - 1) / 2), F.lit(0))).first()[0]
-    if total_pairs <= direct_pair_limit(df):
-        return pair_counts(baskets)
+    baskets = df.select(F.col(basket_col).alias("basket"), F.col(item_col).alias("item"))
     support = baskets.groupBy("item").agg(F.count("*").alias("support")).checkpoint(eager=True)
     seeds = support.orderBy(F.col("support").desc(), "item").limit(seed_items).select("item")
     seed_pairs = pair_counts(baskets.join(F.broadcast(seeds), "item"))
@@ -66,13 +50,13 @@ def frequent_pairs(
         .first()
     )
     bound = int(best["kth"]) if best["n"] == top else 1
-    frequent = broadcast_if_small(support.where(F.col("support") >= bound).select("item"))
+    frequent = support.where(F.col("support") >= bound).select("item")
     return pair_counts(baskets.join(frequent, "item")).where(F.col("together") >= bound)
 
 
 def top_pairs(
     df: DataFrame, basket_col: str, item_col: str, top: int = 5, seed_items: int = 64
 ) -> DataFrame:
-    """The ``top`` pairs with the most shared baskets, ties broken by the item ids."""
-    counted = frequent_pairs(df, basket_col, item_col, top, seed_items)
+    """The ``top`` pairs with the most shared baskets, ties broken by the item ids; rows of ``df`` may repeat."""
+    counted = frequent_pairs(df.select(basket_col, item_col).distinct(), basket_col, item_col, top, seed_items)
     return counted.orderBy(F.col("together").desc(), "item1", "item2").limit(top)

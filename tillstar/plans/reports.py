@@ -272,33 +272,25 @@ def q15_monthly_volatility(wh: Warehouse) -> DataFrame:
 def q16_product_affinity(wh: Warehouse, top: int = 5, seed_items: int = 64) -> DataFrame:
     """The ``top`` product pairs bought together in the most distinct orders (exact).
 
-    Pairs are counted on the integer product keys of the distinct
-    (order, product) baskets, which are materialised once; product ids are
-    attached only to the candidate pairs, then each pair is oriented by id.
-    The result (``top`` rows) is computed eagerly.
+    Pairs are counted on the integer product keys of the facts, which hold
+    each product of an order once; product ids are attached only to the
+    candidate pairs, then each pair is oriented by id.
     """
     from tillstar.operators.affinity import frequent_pairs
 
-    baskets = facts(wh).select("order_id", "product_key").distinct().cache()
-    try:
-        candidates = frequent_pairs(baskets, "order_id", "product_key", top, seed_items)
-        ids = dim(wh, "dim_product", "product_key", "product_id")
-        named = (
-            candidates.join(ids.withColumnRenamed("product_key", "item1").withColumnRenamed("product_id", "a"), "item1")
-            .join(ids.withColumnRenamed("product_key", "item2").withColumnRenamed("product_id", "b"), "item2")
-            .select(
-                F.least("a", "b").alias("product1_id"),
-                F.greatest("a", "b").alias("product2_id"),
-                F.col("together").alias("times_bought_together"),
-            )
-            .orderBy(F.col("times_bought_together").desc(), "product1_id", "product2_id")
-            .limit(top)
+    wh.ensure_checkpoint_dir()
+    candidates = frequent_pairs(facts(wh), "order_id", "product_key", top, seed_items)
+    ids = dim(wh, "dim_product", "product_key", "product_id")
+    return (
+        candidates.join(ids.withColumnRenamed("product_key", "item1").withColumnRenamed("product_id", "a"), "item1")
+        .join(ids.withColumnRenamed("product_key", "item2").withColumnRenamed("product_id", "b"), "item2")
+        .select(
+            F.least("a", "b").alias("product1_id"),
+            F.greatest("a", "b").alias("product2_id"),
+            F.col("together").alias("times_bought_together"),
         )
-        rows = named.collect()
-    finally:
-        baskets.unpersist()
-    return wh.spark.createDataFrame(
-        rows, "product1_id string, product2_id string, times_bought_together bigint"
+        .orderBy(F.col("times_bought_together").desc(), "product1_id", "product2_id")
+        .limit(top)
     )
 
 
