@@ -119,7 +119,7 @@ def test_components_of_a_long_chain(spark):
 def test_repeated_lines_among_many_that_share_words(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "MEETING", 8)  # most words are crowded then
     rng, known = np.random.default_rng(8), words(9, 60)
-    lines = [list(rng.choice(known, rng.integers(6, 40))) for _ in range(150)]
+    lines = [list(rng.choice(known, rng.integers(1, 40))) for _ in range(150)]
     for line in lines[:100]:
         for changes in (1, 2, 3):
             lines.append([w if rng.random() > changes / len(line) else "new" for w in line])
@@ -129,7 +129,7 @@ def test_repeated_lines_among_many_that_share_words(spark, monkeypatch):
     for doc_id, text, *_ in texts:
         for n, line in enumerate(text.split("\n")):
             own = set(line.split())
-            if len(own) >= line_dedup.LEAST_WORDS:
+            if own:
                 if any(100 * len(own & x) >= line_dedup.PERCENT * len(own | x) for x in seen):
                     expected.add((doc_id, n))
                 seen.append(own)
@@ -137,6 +137,12 @@ def test_repeated_lines_among_many_that_share_words(spark, monkeypatch):
     assert {tuple(r) for r in line_dedup.repeated_lines(spark.createDataFrame(texts, DOCS)).collect()} == expected
 
 
+def test_short_lines_repeat_too(spark):
+    rows = [(1, "menu\n\na b c d", "a", "x"), (2, "Menu\n\na b c d e\na b c", "a", "x"), (3, "a b x\nc b a\nmenu", "a", "x")]
+    found = {tuple(r) for r in line_dedup.repeated_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found == {(2, 0), (2, 2), (3, 1), (3, 2)}
+
+
 def test_repeated_lines_equal_all_pairs(spark, docs, no_docs):
     line = words(5, 20)
     rows = [
@@ -145,9 +151,9 @@ def test_repeated_lines_equal_all_pairs(spark, docs, no_docs):
         (3, " ".join(line[:12] + words(7, 8)), "a", "x"),
     ]
     found = {tuple(r) for r in line_dedup.repeated_lines(spark.createDataFrame(rows, DOCS)).collect()}
-    assert found == {(2, 1), (2, 2)}
+    assert found == {(2, 0), (2, 1), (2, 2)}
     kept = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()}
-    assert kept == {1: rows[0][1], 2: "short line", 3: rows[2][1]}
+    assert kept == {1: rows[0][1], 2: "", 3: rows[2][1]}
     assert line_dedup.remove_repeated_lines(docs).columns == docs.columns
     assert line_dedup.repeated_lines(no_docs).count() == 0
 

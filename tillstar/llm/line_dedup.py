@@ -23,8 +23,6 @@ from tillstar.llm.storage import stored
 from tillstar.llm.text import LOWER, as_bytes, mixed, slices, word_hashes
 
 PERCENT = 80
-# Lines with fewer different words say too little to be told apart.
-LEAST_WORDS = 8
 # So many of the commonest words are ordered by their counts; the others come
 # before them, by hash. This decides how fast the join is, not what it returns.
 COMMON = 1 << 17
@@ -101,7 +99,7 @@ def signatures(words: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
 
 
 def line_table(docs: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """One row per line with enough words: its place, a digest of its set and the set's prefix."""
+    """One row per line with a word: its place, a digest of its set and the set's prefix."""
 
     def rows(batches):
         for batch in batches:
@@ -115,20 +113,20 @@ def line_table(docs: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> DataFr
                     [np.add.reduceat(mixed(words ^ np.uint64(key)), first) for key in (1, 2)], axis=1
                 )
                 place = np.arange(len(words)) - np.repeat(first, size)
-                length = np.where(size >= LEAST_WORDS, size - (PERCENT * size + 99) // 100 + 1, 0)
+                # Sets too small to match one with a word more match equal sets only, which need no prefix to meet.
+                length = np.where(100 * size // PERCENT > size, size - (PERCENT * size + 99) // 100 + 1, 0)
                 flat = words[place < np.repeat(length, size)].view(np.int64)
-                kept = size >= LEAST_WORDS
-                offsets = np.concatenate([[0], np.cumsum(length[kept])]).astype(np.int32)
-                lines = line[first][kept]
+                offsets = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
+                lines = line[first]
                 low, high = signatures(words, first)
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column("doc_id").take(pa.array(text[lines])),
                         pa.array(number[lines], pa.int32()),
-                        pa.array(size[kept], pa.int32()),
-                        pa.array([x.tobytes() for x in digest[kept]], pa.binary()),
-                        pa.array(low[kept].view(np.int64)),
-                        pa.array(high[kept].view(np.int64)),
+                        pa.array(size, pa.int32()),
+                        pa.array([x.tobytes() for x in digest], pa.binary()),
+                        pa.array(low.view(np.int64)),
+                        pa.array(high.view(np.int64)),
                         pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat)),
                     ],
                     ["doc_id", "line", "size", "set_id", "low", "high", "prefix"],
@@ -312,8 +310,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     Lines end at ``\\n``; their order is that of ``doc_id``, then place in the
     text. Words are split at ASCII white space, with A-Z in lower case. Lines
-    with fewer than ``LEAST_WORDS`` different words, null texts and documents
-    without an id stay out of it. Words are compared by 64-bit hashes.
+    without a word, null texts and documents without an id stay out of it.
+    Words are compared by 64-bit hashes.
     """
     known = docs.where("doc_id is not null").select("doc_id", "text")
     common = common_words(known)
