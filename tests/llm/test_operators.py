@@ -21,6 +21,7 @@ from tillstar.llm import (
     near_duplicates,
     packing,
     token_files,
+    queries,
     tokens,
     top_k,
     toxicity,
@@ -159,6 +160,14 @@ def test_repeated_lines_equal_all_pairs(spark, docs, no_docs):
 
 
 def reference_ids(text: str | None) -> list[int]:
+def test_every_text_loses_its_repeated_lines(spark, tmp_root):
+    rows = [(1, "menu\nfirst", "a", "x"), (2, "menu\nsecond\nmenu", "a", "x"), (3, None, "a", "x"), (4, "menu", "a", "x")]
+    spark.createDataFrame(rows, DOCS).write.parquet(f"{tmp_root}/documents.parquet")
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    found = {tuple(r) for r in queries.texts_without_repeated_lines(spark, tmp_root).collect()}
+    assert found == {(1, 0, digest("menu\nfirst")), (2, 2, digest("second")), (3, 0, None), (4, 1, digest(""))}
+
+
     from tokenizers import Tokenizer
 
     return Tokenizer.from_file(tokens.vocabulary_file()).encode(text or "", add_special_tokens=False).ids

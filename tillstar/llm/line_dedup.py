@@ -374,10 +374,14 @@ def without_lines(text: Column, lines: Column) -> Column:
     )
 
 
-def remove_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` with texts that have lost their repeated lines; other columns are as they were."""
+def remove_repeated_lines(docs: DataFrame, removed: str | None = None) -> DataFrame:
+    """``docs`` with texts that have lost their repeated lines; other columns are as they were.
+
+    With ``removed``, a last column of that name says how many lines went.
+    """
     gone = repeated_lines(docs).groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
     rows = docs.select(F.struct(*docs.columns).alias("document"), F.col("doc_id").cast("long").alias("doc_id"))
+    count = [F.coalesce(F.size("lines"), F.lit(0)).alias(removed)] if removed else []
     return rows.join(gone, "doc_id", "left").select(
-        F.col("document").withField("text", without_lines(F.col("document.text"), F.col("lines"))).alias("document")
-    ).select("document.*")
+        F.col("document").withField("text", without_lines(F.col("document.text"), F.col("lines"))).alias("document"), *count
+    ).select("document.*", *([removed] if removed else []))

@@ -103,9 +103,12 @@ def mixed_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The lines that an earlier line already says, nearly word for word, with their place."""
-    return line_dedup.repeated_lines(table(spark, source_dir, "documents"))
+def texts_without_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many repeated lines every document loses, with a digest of the text left."""
+    docs = table(spark, source_dir, "documents").select("doc_id", "text")
+    return line_dedup.remove_repeated_lines(docs, "lines_removed").select(
+        "doc_id", "lines_removed", F.sha2("text", 256).alias("text_sha256")
+    )
 
 
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
