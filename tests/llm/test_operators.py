@@ -290,6 +290,14 @@ def test_url_lists_hold_as_of_the_fetch(spark):
         ("Bad.example", "block", "2024-03-10"),
         ("www.bad.example/fine", "allow", "2024-01-01"),
         (None, "block", "2024-01-01"),
+def test_url_lists_keep_the_case_of_folders(spark):
+    changes = [("WWW.bad.example/Private/", "block", "2024-01-01")]
+    history = spark.createDataFrame(changes, "entry string, verdict string, at string").withColumn("at", F.to_date("at"))
+    urls = [("http://www.Bad.example/Private/x",), ("http://www.bad.example/private/x",)]
+    seen = spark.createDataFrame(urls, "url string").withColumn("fetched_at", F.lit("2024-02-01").cast("date"))
+    assert {r["url"]: r["blocked"] for r in url_filter.judge(seen, history).collect()} == {urls[0][0]: True, urls[1][0]: False}
+
+
     ]
     captures = [
         (1, "http://www.bad.example/x", "2024-01-09"),

@@ -45,11 +45,13 @@ def intervals(changes: DataFrame) -> DataFrame:
     (``block`` or ``allow``; null removes the entry) and ``at``. An entry holds
     from its change until the next one. Of changes at one time the last verdict
     by name counts, and a removal before it. Rows with a null entry or time are
-    left out.
+    left out. Hosts match in any case, folders as they are written.
     """
+    named_host = F.substring_index("entry", "/", 1)
+    folders = F.substr("entry", F.length(named_host) + 1)
     at_once = (
         changes.where("entry is not null and at is not null")
-        .withColumn("entry", F.rtrim(F.lower("entry"), F.lit("/.")))
+        .withColumn("entry", F.rtrim(F.concat(F.lower(named_host), folders), F.lit("/.")))
         .groupBy("entry", "at")
         .agg(F.max("verdict").alias("verdict"))
     )
