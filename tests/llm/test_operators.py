@@ -8,6 +8,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -20,8 +21,8 @@ from tillstar.llm import (
     mixing,
     near_duplicates,
     packing,
-    token_files,
     queries,
+    token_files,
     tokens,
     top_k,
     toxicity,
@@ -159,7 +160,6 @@ def test_repeated_lines_equal_all_pairs(spark, docs, no_docs):
     assert line_dedup.repeated_lines(no_docs).count() == 0
 
 
-def reference_ids(text: str | None) -> list[int]:
 def test_every_text_loses_its_repeated_lines(spark, tmp_root):
     rows = [(1, "menu\nfirst", "a", "x"), (2, "menu\nsecond\nmenu", "a", "x"), (3, None, "a", "x"), (4, "menu", "a", "x")]
     spark.createDataFrame(rows, DOCS).write.parquet(f"{tmp_root}/documents.parquet")
@@ -168,11 +168,18 @@ def test_every_text_loses_its_repeated_lines(spark, tmp_root):
     assert found == {(1, 0, digest("menu\nfirst")), (2, 2, digest("second")), (3, 0, None), (4, 1, digest(""))}
 
 
+def reference_ids(text: str | None) -> list[int]:
     from tokenizers import Tokenizer
 
     return Tokenizer.from_file(tokens.vocabulary_file()).encode(text or "", add_special_tokens=False).ids
 
 
+def test_case_changes_no_ids():
+    texts = ["One TWO, <|EndOfText|> <|endoftext|>", "H\u0331i J\u030c H\u0331, Don't A.B.", None, "HELLO... Hello"]
+    found = tokens.encoder(tokens.vocabulary_file()).encode(pa.array(texts), 2)
+    assert [list(ids) for ids in found] == [[*reference_ids(t), 2] for t in texts]
+
+
 def test_token_files_round_trip(spark, docs, no_docs, tmp_root):
     unique = docs.where("doc_id is not null").dropDuplicates(["doc_id"])
     token_files.write(unique, f"{tmp_root}/ids", tokens.vocabulary_file())
@@ -283,13 +290,6 @@ def test_toxicity_finds_unseen_misspellings(spark, docs, no_docs):
     assert toxicity.score(docs, none).select("score").distinct().count() == 1
 
 
-def test_url_lists_hold_as_of_the_fetch(spark):
-    changes = [
-        ("bad.example", "block", "2024-01-10"),
-        ("bad.example", None, "2024-02-10"),
-        ("Bad.example", "block", "2024-03-10"),
-        ("www.bad.example/fine", "allow", "2024-01-01"),
-        (None, "block", "2024-01-01"),
 def test_url_lists_keep_the_case_of_folders(spark):
     changes = [("WWW.bad.example/Private/", "block", "2024-01-01")]
     history = spark.createDataFrame(changes, "entry string, verdict string, at string").withColumn("at", F.to_date("at"))
@@ -298,6 +298,13 @@ def test_url_lists_keep_the_case_of_folders(spark):
     assert {r["url"]: r["blocked"] for r in url_filter.judge(seen, history).collect()} == {urls[0][0]: True, urls[1][0]: False}
 
 
+def test_url_lists_hold_as_of_the_fetch(spark):
+    changes = [
+        ("bad.example", "block", "2024-01-10"),
+        ("bad.example", None, "2024-02-10"),
+        ("Bad.example", "block", "2024-03-10"),
+        ("www.bad.example/fine", "allow", "2024-01-01"),
+        (None, "block", "2024-01-01"),
     ]
     captures = [
         (1, "http://www.bad.example/x", "2024-01-09"),

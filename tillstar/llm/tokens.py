@@ -42,7 +42,7 @@ class WordEncoder:
         if stem != word and stem.isascii() and stem[-1:].isalpha():
             return self._ids(stem) + self._ids(word[len(stem) :])
         if word.isascii() and word.isalpha():  # one piece: no rule splits or changes it
-            ids = [t.id for t in self.model.tokenize(word)]
+            ids = [t.id for t in self.model.tokenize(word.lower())]
         else:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
         return np.array(ids, np.int32).tobytes()
@@ -57,9 +57,11 @@ class WordEncoder:
         """The ids of every text (null: empty), each followed by ``end``."""
         if len(self.known) > MOST_REMEMBERED:
             self.known = {"": b""}
-        # Lower case is what the vocabulary is made of; A-Z here spares it half of the distinct words.
-        words = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(column, "")))
-        coded = words.flatten().dictionary_encode()
+        words = pc.ascii_split_whitespace(pc.fill_null(column, ""))
+        own = words.flatten()
+        # Lower case is what the vocabulary is made of; plain words in it are fewer. In others, case may
+        # tell a special token from text, or a letter that joins with the mark after it.
+        coded = pc.if_else(pc.ascii_is_alpha(own), pc.ascii_lower(own), own).dictionary_encode()
         ids = [self._ids(w) for w in coded.dictionary.to_pylist()]
         flat = np.frombuffer(b"".join(ids), np.int32)
         size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
