@@ -278,6 +278,14 @@ def test_mix_comes_near_its_targets(spark, docs, no_docs):
     assert mixing.mix(no_docs).count() == 0
 
 
+def test_mix_prefers_long_texts(spark):
+    rows = [(i, "w " * (40 if i % 4 < 2 else 4), "ab"[i % 2], "x") for i in range(4000)]
+    mixed = mixing.mix(spark.createDataFrame(rows, DOCS)).where("source = 'a'")
+    taken = {r[0]: r[1] for r in mixed.groupBy(mixing.word_count()).count().collect()}
+    # Two thirds of all words: the long texts have 10 times the chance of the short ones.
+    assert 600 < taken[40] < 760 and taken[4] < 120
+
+
 def test_toxicity_finds_unseen_misspellings(spark, docs, no_docs):
     plain = [" ".join(words(100 + i, 40)) for i in range(200)]
     bad = [t + " grumblewort" * 2 if i % 2 else t for i, t in enumerate(plain)]

@@ -4,6 +4,8 @@ A source whose target is r times its size takes every document floor(r) times.
 The rest of the target comes from a sample without repeats: documents are
 ranked by their random odds u / (1 - u) divided by their inclusion odds
 p / (1 - p), and the first ones are taken until their words fill what is left.
+A document's p is in proportion to its words, up to 1, so that long texts, which
+hold most of a source, are seldom left out.
 The random number is a hash of the document's id, so a rerun takes the same
 documents, and a document's copies are decided where it lies: only one row per
 source, never a text, moves.
@@ -14,11 +16,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstar.llm.storage import stored
+
 WORD = r"[^\x20\x09-\x0D]+"
 MOST_COPIES = 3.0
 # Ranks are first summed in this many classes per source; only the class in
 # which a source's sample ends is sorted.
 CLASSES = 4096
+# Sizes are summed in this many classes per doubling to find the inclusion probabilities.
+SIZE_CLASSES = 64
 
 
 def word_count(text: str = "text") -> Column:
@@ -49,8 +55,37 @@ def shares(sources: DataFrame, most: float = MOST_COPIES) -> DataFrame:
     ).drop("level", "limited")
 
 
-def _rank(chance: Column, seed: int) -> Column:
+def chances_per_word(docs: DataFrame, needs: DataFrame) -> DataFrame:
+    """``source`` and ``per_word``: times its size, up to 1, it is a document's inclusion probability.
+
+    The expected words of a source's sample are its ``need``. From the longest
+    on, sizes that would exceed 1 are set aside as sure to be taken.
+    """
+    sizes = (
+        docs.where("size > 0")
+        .groupBy("source", F.floor(F.log2("size") * SIZE_CLASSES).alias("length"))
+        .agg(
+            F.min("size").alias("least"),
+            F.sum("size").alias("words"),
+            F.sum(F.col("size").cast("double") * F.col("size")).alias("squares"),
+        )
+    )
+    longest_first = Window.partitionBy("source").orderBy(F.desc("length"))
+    sure = F.sum("words").over(longest_first.rowsBetween(Window.unboundedPreceding, -1))
+    squares = F.sum("squares").over(longest_first.rowsBetween(0, Window.unboundedFollowing))
+    return (
+        with_source(sizes, needs.select("source", "need"))
+        .withColumn("per_word", (F.col("need") - F.coalesce(sure, F.lit(0))) / squares)
+        .where("least * per_word <= 1 + 1e-9")
+        .groupBy("source")
+        .agg(F.max_by("per_word", "length").alias("per_word"))
+    )
+
+
+def _rank(seed: int) -> Column:
     """The document's place in Pareto order, from 0 to 1: odds / (1 + odds) of its ranking odds."""
+    # Just under 1, documents that are sure to be taken still have an order.
+    chance = F.least(F.greatest("size", F.lit(1)) * F.col("per_word"), F.lit(1 - 1e-9))
     u = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id")), 12) + 0.5) / float(1 << 52)
     odds = u / (1 - u) * (1 - chance) / chance
     return odds / (1 + odds)
@@ -67,7 +102,8 @@ def plan(docs: DataFrame, targets: DataFrame, seed: int = 1) -> DataFrame:
 
     ``docs``: ``doc_id``, ``source``, ``size``; ``targets``: ``source``,
     ``source_size``, ``target``. Adds ``whole`` (copies that every document
-    gets), ``chance`` (of one more), ``last_rank`` (ranks up to it get one
+    gets), ``chance`` (the share of words that come once more), ``per_word`` (a
+    document's chance of that, by size), ``last_rank`` (ranks up to it get one
     more) and ``extra_rank`` (the one document beyond it that best fills the
     gap, if any does).
     """
@@ -77,10 +113,14 @@ def plan(docs: DataFrame, targets: DataFrame, seed: int = 1) -> DataFrame:
         .withColumn("chance", ratio - F.col("whole"))
         .withColumn("need", F.col("chance") * F.col("source_size"))
     )
+    per_word = chances_per_word(docs, base.where("chance > 0 and need > 0")).withColumnRenamed("source", "its_source")
+    base = stored(
+        base.join(per_word, F.col("source").eqNullSafe(F.col("its_source")), "left").drop("its_source"), "mixed-sources"
+    )
     open_ = base.where("chance > 0 and need > 0")
     ranked = (
-        with_source(docs.where("size > 0").select("doc_id", "source", "size"), open_.select("source", "chance"))
-        .withColumn("rank", _rank(F.col("chance"), seed))
+        with_source(docs.where("size > 0").select("doc_id", "source", "size"), open_.select("source", "per_word"))
+        .withColumn("rank", _rank(seed))
         .withColumn("class", F.floor(F.col("rank") * CLASSES))
         .select("source", "size", "rank", "class")
     )
@@ -124,7 +164,7 @@ def plan(docs: DataFrame, targets: DataFrame, seed: int = 1) -> DataFrame:
 
 def copies(seed: int = 1) -> Column:
     """How often the mix takes a document, from its ``doc_id``, ``size`` and the columns of ``plan``."""
-    rank = _rank(F.col("chance"), seed)
+    rank = _rank(seed)
     more = (F.col("chance") > 0) & ((rank <= F.col("last_rank")) | (rank == F.col("extra_rank")))
     return F.when(F.col("size") > 0, F.col("whole") + F.coalesce(more, F.lit(False)).cast("long")).otherwise(
         F.when(F.col("target") > 0, 1).otherwise(0)
