@@ -1,7 +1,7 @@
 """The operators applied to the whole tables of a folder.
 
 Each function takes ``(spark, source_dir)``; the folder holds ``documents``,
-``labels``, ``conversations``, ``embeddings`` as Parquet. The functions derive
+``labels``, ``conversations``, ``embeddings``, ``benchmark`` as Parquet. The functions derive
 short results (ids, spans, digests) from what the operators return.
 """
 
@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 from tillstar.llm import (
     chat,
     exact_dedup,
+    lexical_search,
     line_dedup,
     mixing,
     near_duplicates,
+    neighbours,
     packing,
+    spelling,
     token_files,
     tokens,
     top_k,
@@ -30,6 +33,7 @@ SQL_DIR = Path(__file__).with_name("sql")
 # DuckDB statements of what a function returns, over views of the same tables.
 EXACT_COPIES_SQL = (SQL_DIR / "exact_copies.sql").read_text()
 NEAREST_VECTORS_SQL = (SQL_DIR / "nearest_vectors.sql").read_text()
+RANKED_DOCUMENTS_SQL = (SQL_DIR / "ranked_documents.sql").read_text()
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -114,3 +118,19 @@ def texts_without_repeated_lines(spark: SparkSession, source_dir: str) -> DataFr
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """The group of every document under 80 % equal five-word shingles."""
     return near_duplicates.groups(table(spark, source_dir, "documents"))
+
+
+def approximate_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 nearest vectors found for every vector whose id is divisible by 20."""
+    vectors = table(spark, source_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), 20)
+
+
+def spelling_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every word of the documents with its most frequent spelling; a few words are given slips first."""
+    return spelling.variants(spelling.vocabulary(table(spark, source_dir, "documents"), spelling.with_slips))
+
+
+def ranked_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 50 documents that answer every benchmark item best."""
+    return lexical_search.search(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"), 50)
