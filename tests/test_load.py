@@ -178,8 +178,7 @@ def test_audit_and_constraints_on_a_good_and_a_damaged_warehouse(spark, tmp_root
     assert len(violations) == 57
     assert sum(violations.values()) == 0
     # Damage: double one fact.
-    one = wh.read("fact_sales").limit(1).withColumn("batch_id", F.lit("damage"))
-    wh.replace_batch("fact_sales", one)
+    wh.replace_batch("fact_sales", "damage", wh.read("fact_sales").limit(1))
     audit = {r["metric"]: r["status"] for r in quality.audit_reconciliation(enriched, wh).collect()}
     assert audit["rows"] == "FAIL" and audit["overall"] == "FAIL"
     violations = {(r["table_name"], r["rule"]): r["violations"] for r in quality.check_constraints(wh).collect()}

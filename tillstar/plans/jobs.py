@@ -23,7 +23,7 @@ from tillstar.config import apply_recommended_conf, ensure_checkpoint_dir, work_
 from tillstar.functions import cleaning
 from tillstar.operators import feed as feed_ops
 from tillstar.operators import joins, masters
-from tillstar.plans import load, monitor, quality, registry, reports
+from tillstar.plans import catalog, customers, forecast, history, load, mart, monitor, quality, registry, reports
 from tillstar.sources import extracts
 from tillstar.sources.warehouse import Warehouse
 
@@ -104,10 +104,12 @@ def run_incremental(wh: Warehouse, spark: SparkSession, source_dir: str, cutoff:
     lines = feed(spark, source_dir)
     bound = F.lit(cutoff).cast("timestamp")
     products = product_extract(spark, source_dir)
-    customers = customer_extract(spark, source_dir)
-    load.load_batch(wh, lines.where(F.col("received_at") < bound), products, customers, "run1")
+    buyers = customer_extract(spark, source_dir)
+    load.load_batch(wh, lines.where(F.col("received_at") < bound), products, buyers, "run1")
+    mart.refresh(wh, "run1")
     refreshed = load.combined_product_extract(product_extract(spark, source_dir, PRODUCT_MASTER_UPDATE), products)
-    load.load_batch(wh, lines.where(F.col("received_at") >= bound), refreshed, customers, "run2")
+    load.load_batch(wh, lines.where(F.col("received_at") >= bound), refreshed, buyers, "run2")
+    mart.refresh(wh, "run2")
 
 
 # Cleaning and matching -------------------------------------------------------
@@ -168,8 +170,8 @@ def clean_type_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rejected_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Deduplicated lines set aside because their quantity is not an integer."""
-    return feed_ops.rejected_transactions(dedup_transactions(spark, source_dir))
+    """Lines that the batch load has stored as rejected because their quantity is not an integer."""
+    return quality.rejected_lines(batch_warehouse(spark, source_dir))
 
 
 def clean_parse_dates(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -196,8 +198,7 @@ def unmatched_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
 def lookup_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Enriched lines with their customer's attributes; unknown customers keep null attributes."""
     enriched = enrich_with_products(spark, source_dir).select("order_id", "product_id", "customer_id")
-    customers = joins.broadcast_if_small(clean_customer_master(spark, source_dir))
-    return joins.lookup_customers(enriched, customers)
+    return joins.lookup_customers(enriched, joins.broadcast_if_small(clean_customer_master(spark, source_dir)))
 
 
 def audit_duplicate_count(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -220,11 +221,66 @@ def unreadable_prices(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def warehouse_batch_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the batch load (again, idempotently, if already loaded) and return table row counts."""
+    key = (spark.sparkContext.applicationId, os.path.abspath(source_dir), "batch")
+    again = key in _LOADED
     wh = batch_warehouse(spark, source_dir)
-    load.load_batch(wh, feed(spark, source_dir), product_extract(spark, source_dir), customer_extract(spark, source_dir))
+    if again:
+        load.load_batch(wh, feed(spark, source_dir), product_extract(spark, source_dir), customer_extract(spark, source_dir))
     return wh.row_counts()
 
 
+def own_warehouse(spark: SparkSession, source_dir: str, kind: str) -> Warehouse:
+    """A batch-loaded warehouse of its own, for a job that changes what is stored (loaded on first use)."""
+    key = (spark.sparkContext.applicationId, os.path.abspath(source_dir), kind)
+    with _LOCK:
+        if key not in _LOADED:
+            wh = _prepare(spark, scratch_root(spark, source_dir, kind))
+            load.load_batch(wh, feed(spark, source_dir), product_extract(spark, source_dir), customer_extract(spark, source_dir))
+            _LOADED[key] = wh
+        return _LOADED[key]
+
+
+def unmatched_replay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load lines that waited for their product with the later product extract; tells for each whether it is loaded."""
+    wh = own_warehouse(spark, source_dir, "replay")
+    load.replay_unmatched(
+        wh, product_extract(spark, source_dir, PRODUCT_MASTER_UPDATE), customer_extract(spark, source_dir)
+    )
+    return quality.waiting_lines(wh, "batch")
+
+
+def warehouse_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reset a loaded warehouse, reload it with the refreshed product extract, and return sales per product member."""
+    wh = own_warehouse(spark, source_dir, "rebuild")
+    refreshed = load.combined_product_extract(
+        product_extract(spark, source_dir, PRODUCT_MASTER_UPDATE), product_extract(spark, source_dir)
+    )
+    load.rebuild(wh, feed(spark, source_dir), refreshed, customer_extract(spark, source_dir))
+    return reports.product_sales(wh)
+
+
+def sales_mart_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored monthly sales per store after the second run, and what that run changed."""
+    wh = incremental_warehouse(spark, source_dir)
+    mart.refresh(wh, "run2")
+    return mart.changes(wh, "run2")
+
+
+def product_history(spark: SparkSession, source_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """Every version of a product's master data with the sales that it priced in the two-run load."""
+    wh = incremental_warehouse(spark, source_dir, cutoff)
+    for name, valid_from in ((PRODUCT_MASTER, None), (PRODUCT_MASTER_UPDATE, cutoff)):
+        extract = masters.clean_product_master(product_extract(spark, source_dir, name))
+        history.record_products(wh, extract, valid_from)
+    return history.credited_versions(wh, {"run1": None, "run2": cutoff})
+
+
+def warehouse_sql_session(spark: SparkSession, source_dir: str, text: str = catalog.STORE_CUSTOMERS_SQL) -> DataFrame:
+    """The rows of any SQL text over the stored warehouse, run in a session that loaded and defined nothing."""
+    database = catalog.publish(batch_warehouse(spark, source_dir))
+    return catalog.run_sql(catalog.later_session(spark, database), text)
+
+
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact table of the batch-loaded warehouse."""
     return batch_warehouse(spark, source_dir).table("fact_sales")
@@ -432,6 +488,16 @@ def run_report(spark: SparkSession, source_dir: str, name: str = "q17_revenue_ro
     return registry.run_report(batch_warehouse(spark, source_dir), name, **params)
 
 
+def customer_rfm_scores(spark: SparkSession, source_dir: str, as_of: dt.date = dt.date(2025, 12, 31)) -> DataFrame:
+    """Every customer scored by how recently, how often and for how much they bought."""
+    return customers.rfm_scores(batch_warehouse(spark, source_dir), as_of)
+
+
+def demand_forecast(spark: SparkSession, source_dir: str, from_date: dt.date = dt.date(2025, 4, 1)) -> DataFrame:
+    """Units of each product expected to sell in the three months from ``from_date``, beside those that did."""
+    return forecast.demand_forecast(batch_warehouse(spark, source_dir), from_date)
+
+
 # Monitoring and quality ------------------------------------------------------------
 
 
@@ -481,12 +547,11 @@ def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def unknown_customer_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Loaded lines whose customer id is not in the customer master."""
-    return quality.unknown_customer_sales(
-        enrich_with_products(spark, source_dir), clean_customer_master(spark, source_dir)
-    )
+    loaded = enrich_with_products(spark, source_dir).where(load.amounts_fit())
+    return quality.unknown_customer_sales(loaded, clean_customer_master(spark, source_dir))
 
 
 def fallback_date_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Loaded lines whose sale date could not be read and took the fallback date."""
-    enriched = enrich_with_products(spark, source_dir)
+    enriched = enrich_with_products(spark, source_dir).where(load.amounts_fit())
     return quality.fallback_date_sales(feed_ops.with_sale_dates_by_lookup(enriched, feed(spark, source_dir)))

@@ -13,9 +13,10 @@ One load batch makes a single pass over its feed lines:
    replace the batch's fact partitions.
 
 Every write is idempotent for its batch id: dimensions append only members
-missing by natural key, facts and staging use dynamic partition overwrite of
-the batch. Re-running a batch, or replaying a stream micro-batch, therefore
-leaves the warehouse unchanged.
+missing by natural key, and a batch replaces all that other tables hold of it.
+A batch drops lines whose pair has a fact from a batch that was first loaded
+before it, never from a later one. Re-running any batch, or replaying a stream
+micro-batch, therefore leaves the warehouse unchanged.
 """
 
 from __future__ import annotations
@@ -64,14 +65,15 @@ class Masters:
             df.unpersist()
 
 
-def loaded_pairs(wh: Warehouse, exclude_batch: str, lines: DataFrame) -> DataFrame:
-    """(order_id, product_id) of stored facts outside ``exclude_batch`` whose order occurs in ``lines``.
+def loaded_pairs(wh: Warehouse, load_no: int, lines: DataFrame) -> DataFrame:
+    """(order_id, product_id) of facts stored by loads before number ``load_no`` whose order occurs in ``lines``.
 
     The stored facts are first cut to the orders of the new lines (a semi-join
     on order_id, which Spark can turn into a broadcast or a runtime filter),
     so the history is scanned by one column and only matching facts travel.
     """
-    facts = wh.read("fact_sales").where(F.col("batch_id") != F.lit(exclude_batch))
+    earlier = wh.read("load_log").where(F.col("load_no") < load_no).select("batch_id")
+    facts = wh.read("fact_sales").join(earlier, "batch_id", "left_semi")
     orders = lines.select("order_id").distinct()
     products = wh.read("dim_product").select("product_key", "product_id")
     return (
@@ -87,6 +89,16 @@ def product_price() -> Column:
     return round_half_up(F.col("price")).try_cast(DIM_PRICE)
 
 
+def line_revenue(quantity: str) -> Column:
+    """Quantity times the full-precision master price, in cents; null when it is too large for the fact table."""
+    return round_half_up(F.col(quantity) * F.col("price")).try_cast(REVENUE)
+
+
+def amounts_fit(quantity: str = "quantity") -> Column:
+    """Whether a line with a known product can be stored; a load sets the others aside."""
+    return line_revenue(quantity).isNotNull() & product_price().isNotNull()
+
+
 def reject_reason() -> Column:
     """Why a staged line was set aside."""
     return F.when(F.col("quantity_value").isNull(), F.lit(INVALID_QUANTITY)).otherwise(F.lit(AMOUNT_TOO_LARGE))
@@ -114,8 +126,10 @@ def stage_lines(
         first = deduped if "pair_lines" in deduped.columns else deduped.withColumn("pair_lines", F.lit(None))
     first = first.withColumn("pair_lines", F.col("pair_lines").cast("bigint"))
     loaded_flag = F.lit(False)
-    if drop_loaded and wh.has_other_batches("fact_sales", batch_id):
-        marked = loaded_pairs(wh, batch_id, first).withColumn("__loaded", F.lit(True))
+    load_no = wh.load_number(batch_id)
+    if drop_loaded and load_no > 1:
+        # The lines as they came name the same orders, without a second dedup.
+        marked = loaded_pairs(wh, load_no, lines).withColumn("__loaded", F.lit(True))
         first = first.join(marked, PAIR, "left")
         loaded_flag = F.coalesce(F.col("__loaded"), F.lit(False))
     products = masters.products.withColumn("__matched", F.lit(True))
@@ -124,7 +138,7 @@ def stage_lines(
         first.withColumn("__already", loaded_flag)
         .withColumn("quantity_value", q)
         .join(products, "product_id", "left")
-        .withColumn("revenue", round_half_up(F.col("quantity_value") * F.col("price")).try_cast(REVENUE))
+        .withColumn("revenue", line_revenue("quantity_value"))
         .withColumn(
             "status",
             F.when(F.col("__already"), F.lit(ALREADY_LOADED))
@@ -135,7 +149,7 @@ def stage_lines(
         )
     )
     staged = with_sale_dates_by_lookup(staged, lines, fallback_date)
-    wh.replace_batch("_staging", staged.withColumn("batch_id", F.lit(batch_id)))
+    wh.replace_batch("_staging", batch_id, staged)
     summary = (
         staging(wh, batch_id)
         .groupBy("status")
@@ -151,6 +165,7 @@ def stage_lines(
         "unmatched_lines": int(by_status.get(UNMATCHED, 0)),
         "matched_lines": int(by_status.get(MATCHED, 0)),
         "already_loaded_lines": int(by_status.get(ALREADY_LOADED, 0)),
+        "load_no": load_no,
     }
 
 
@@ -278,24 +293,22 @@ def load_facts(wh: Warehouse, batch_id: str, products: DataFrame) -> None:
             "order_id",
             "quantity",
             "revenue",
-            F.lit(batch_id).alias("batch_id"),
             F.year("full_date").alias("year"),
         )
     )
-    wh.replace_batch("fact_sales", facts)
+    wh.replace_batch("fact_sales", batch_id, facts)
 
 
-def write_rejects(wh: Warehouse, batch_id: str) -> None:
-    rejected = staging(wh, batch_id, REJECTED).select(
-        *FEED_COLUMNS, reject_reason().alias("reason"), "batch_id"
-    )
-    wh.replace_batch("rejects", rejected)
+def write_set_aside(wh: Warehouse, batch_id: str) -> None:
+    """Store the lines of a batch that do not become facts: rejected ones, and those waiting for their product."""
+    rejected = staging(wh, batch_id, REJECTED).select(*FEED_COLUMNS, reject_reason().alias("reason"))
+    wh.replace_batch("rejects", batch_id, rejected)
+    wh.replace_batch("unmatched", batch_id, staging(wh, batch_id, UNMATCHED))
 
 
 def write_load_log(wh: Warehouse, batch_id: str, counts: dict[str, int]) -> None:
-    row = {**counts, "batch_id": batch_id}
-    df = wh.spark.createDataFrame([row], wh.read("load_log").schema)
-    wh.replace_batch("load_log", df)
+    df = wh.spark.createDataFrame([{**counts, "batch_id": batch_id}], wh.read("load_log").schema)
+    wh.replace_batch("load_log", batch_id, df)
 
 
 def load_batch(
@@ -320,7 +333,7 @@ def load_batch(
         masters = Masters.clean(product_extract, customer_extract)
     try:
         counts = stage_lines(wh, lines, masters, batch_id, drop_loaded=drop_loaded, deduped=deduped)
-        write_rejects(wh, batch_id)
+        write_set_aside(wh, batch_id)
         products = load_dimensions(wh, batch_id, masters)
         load_facts(wh, batch_id, products)
         products.unpersist()
@@ -335,3 +348,27 @@ def combined_product_extract(preferred: DataFrame, fallback: DataFrame) -> DataF
     """Rows of ``preferred`` followed by rows of ``fallback``, renumbered so the first wins per id."""
     offset = preferred.agg(F.max("line_no")).first()[0] or 0
     return preferred.unionByName(fallback.withColumn("line_no", F.col("line_no") + F.lit(int(offset))))
+
+
+def replay_unmatched(wh: Warehouse, product_extract: DataFrame, customer_extract: DataFrame) -> dict[str, int]:
+    """Load the lines that waited for their product, as far as ``product_extract`` has it; returns line counts.
+
+    The waiting lines are loaded like a new batch, so existing facts and
+    members stay as they are. Lines still without a product go on waiting, now
+    under the new batch; then the earlier batches' lists are emptied. A run
+    that stops in between leaves lines in two lists, which the next run reads
+    as one, and drops those that have become facts.
+    """
+    batch_id = f"replay-{wh.load_number('')}"
+    waiting = wh.read("unmatched")
+    earlier = [r["batch_id"] for r in waiting.select("batch_id").distinct().collect()]
+    counts = load_batch(wh, waiting.select(*FEED_COLUMNS), product_extract, customer_extract, batch_id)
+    for name in earlier:
+        wh.replace_batch("unmatched", name, wh.spark.createDataFrame([], waiting.schema))
+    return counts
+
+
+def rebuild(wh: Warehouse, lines: DataFrame, product_extract: DataFrame, customer_extract: DataFrame) -> dict[str, int]:
+    """Empty the warehouse and load it anew, so that changed master data reaches existing members."""
+    wh.create_star_schema(reset=True)
+    return load_batch(wh, lines, product_extract, customer_extract)

@@ -19,14 +19,6 @@ def _read(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text()
 
 
-def oracle(name: str) -> str:
-    """Full SQL of job ``name``: the cleaning prelude followed by the job's query."""
-    body = _read(name)
-    if body.lstrip().upper().startswith("WITH") or "{prelude}" not in body:
-        return body
-    return body.replace("{prelude}", _read("_cleaning"))
-
-
 # Names of the common table expressions of the cleaning prelude.
 PRELUDE_TABLES = [
     "feed",
@@ -69,16 +61,36 @@ def prelude_for_run(suffix: str, feed_filter: str, products: str = "product_mast
     return text
 
 
-def incremental_oracle() -> str:
-    return _read("warehouse_incremental_load").format(
-        run1=prelude_for_run("run1", f"received_at < {CUTOFF}"),
-        run2=prelude_for_run("run2", f"received_at >= {CUTOFF}", REFRESHED_PRODUCTS),
-    )
+# Only lines of the second run whose pair the first run has not loaded.
+SECOND_RUN_ONLY = """run2_new AS (
+    SELECT w.*
+    FROM wh_run2 w
+    WHERE NOT EXISTS (SELECT 1 FROM wh_run1 a WHERE a.order_id = w.order_id AND a.product_id = w.product_id)
+)"""
+
+# What the job files name in braces: the cleaning rules over the whole feed or a part, with one product extract or another.
+PARTS = {
+    "prelude": _read("_cleaning").rstrip(),
+    "whole": prelude_for_run("whole", "true"),
+    "later": prelude_for_run("later", "true", "product_master_update"),
+    "refreshed": prelude_for_run("refreshed", "true", REFRESHED_PRODUCTS),
+    "two_runs": ",\n".join(
+        [
+            prelude_for_run("run1", f"received_at < {CUTOFF}"),
+            prelude_for_run("run2", f"received_at >= {CUTOFF}", REFRESHED_PRODUCTS),
+            SECOND_RUN_ONLY,
+        ]
+    ),
+    "cutoff": CUTOFF,
+}
 
 
-ORACLE_SQL: dict[str, str] = {
-    path.stem: oracle(path.stem)
-    for path in sorted(SQL_DIR.glob("*.sql"))
-    if not path.stem.startswith("_") and path.stem != "warehouse_incremental_load"
-}
-ORACLE_SQL["warehouse_incremental_load"] = incremental_oracle()
+def oracle(name: str) -> str:
+    """Full SQL of job ``name``."""
+    text = _read(name)
+    for part, sql in PARTS.items():
+        text = text.replace("{" + part + "}", sql)
+    return text
+
+
+ORACLE_SQL: dict[str, str] = {path.stem: oracle(path.stem) for path in sorted(SQL_DIR.glob("*.sql")) if path.stem[0] != "_"}

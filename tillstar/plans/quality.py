@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.cleaning import round_half_up
 from tillstar.plans import load
-from tillstar.schemas import MONEY_SUM, REVENUE
+from tillstar.operators.feed import INVALID_QUANTITY, PAIR
+from tillstar.schemas import FEED_COLUMNS, MONEY_SUM
 from tillstar.sources.warehouse import Warehouse
 
 REVENUE_TOLERANCE = 1.0
@@ -25,10 +25,11 @@ def audit_reconciliation(enriched: DataFrame, wh: Warehouse) -> DataFrame:
     """Compare rows, revenue and quantity recomputed from the sources with the loaded facts.
 
     ``enriched`` is the typed feed joined to the product master (one row per
-    line that should become a fact). Counts must match exactly; revenue within
-    less than 1.00. 'overall' passes only when all three do.
+    line that should become a fact); lines that a load sets aside as too large
+    do not count. Counts must match exactly; revenue within less than 1.00.
+    'overall' passes only when all three do.
     """
-    expected = _totals(enriched, "expected", round_half_up(F.col("quantity") * F.col("price")).cast(REVENUE))
+    expected = _totals(enriched.where(load.amounts_fit()), "expected", load.line_revenue("quantity"))
     actual = _totals(wh.read("fact_sales"), "actual", F.col("revenue"))
     both = expected.unionByName(actual)
 
@@ -267,3 +268,31 @@ def unknown_customer_sales(enriched: DataFrame, customers: DataFrame) -> DataFra
 def fallback_date_sales(enriched_with_dates: DataFrame) -> DataFrame:
     """Enriched lines whose sale date did not read as a date and took the fallback."""
     return enriched_with_dates.where(F.col("date_fallback")).select("order_id", "product_id", "sale_date")
+
+
+def rejected_lines(wh: Warehouse) -> DataFrame:
+    """The stored lines that loads have set aside because their quantity is not an integer."""
+    return wh.read("rejects").where(F.col("reason") == INVALID_QUANTITY).select(*FEED_COLUMNS, "reason")
+
+
+def waiting_lines(wh: Warehouse, batch_id: str) -> DataFrame:
+    """The lines that one load left waiting for their product, and the fact that each has become since."""
+    facts = (
+        wh.read("fact_sales")
+        .where(F.col("batch_id") != batch_id)
+        .select("order_id", "product_key", F.col("revenue").alias("fact_revenue"))
+        .join(wh.read("dim_product").select("product_key", "product_id"), "product_key")
+    )
+    loaded = F.col("fact_revenue").isNotNull()
+    return (
+        load.staging(wh, batch_id, load.UNMATCHED)
+        .join(facts, PAIR, "left")
+        .select(
+            *PAIR,
+            "customer_id",
+            F.col("quantity_value").alias("quantity"),
+            loaded.alias("loaded"),
+            F.when(loaded, F.col("full_date")).alias("full_date"),
+            F.col("fact_revenue").alias("revenue"),
+        )
+    )

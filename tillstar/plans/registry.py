@@ -55,10 +55,3 @@ def run_report(wh: Warehouse, name: str, **params) -> DataFrame:
     except KeyError:
         raise KeyError(f"unknown report {name!r}; known reports: {', '.join(sorted(REPORTS))}") from None
     return report(wh, **params)
-
-
-def run_sql(wh: Warehouse, sql: str) -> DataFrame:
-    """Run ad-hoc SQL with the six star tables registered as temporary views."""
-    for table in ("dim_customer", "dim_supplier", "dim_store", "dim_date", "dim_product", "fact_sales"):
-        wh.read(table).createOrReplaceTempView(table)
-    return wh.spark.sql(sql)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.dates import day_type
 from tillstar.operators.analytics import money_sum, period_growth, top_n_with_ties
+from tillstar.schemas import MONEY_SUM
 from tillstar.sources.warehouse import Warehouse
 
 DEFAULT_YEAR = 2024
@@ -371,7 +372,6 @@ STORE_QUARTERLY_VIEW = "store_quarterly_sales"
 
 # Store sales by year and quarter; stores group by exact name.
 STORE_QUARTERLY_SQL = """
-CREATE OR REPLACE TEMP VIEW {view} AS
 SELECT s.store_name,
        d.year,
        d.quarter,
@@ -394,14 +394,10 @@ def create_store_quarterly_view(wh: Warehouse, view: str = STORE_QUARTERLY_VIEW)
     The view names the table folders, not a DataFrame, so every read lists
     the files again and sees facts loaded after it was defined.
     """
-    wh.spark.sql(
-        STORE_QUARTERLY_SQL.format(
-            view=view,
-            facts=wh.path("fact_sales"),
-            stores=wh.path("dim_store"),
-            dates=wh.path("dim_date"),
-        )
+    query = STORE_QUARTERLY_SQL.format(
+        facts=wh.path("fact_sales"), stores=wh.path("dim_store"), dates=wh.path("dim_date")
     )
+    wh.spark.sql(f"CREATE OR REPLACE TEMP VIEW {view} AS {query}")
     return view
 
 
@@ -499,3 +495,23 @@ def star_join(wh: Warehouse) -> DataFrame:
             "season",
         )
     )
+
+
+def product_sales(wh: Warehouse) -> DataFrame:
+    """Every product member with the number, quantity and revenue of its facts."""
+    sold = (
+        wh.read("fact_sales")
+        .groupBy("product_key")
+        .agg(
+            F.count("*").alias("facts"),
+            F.sum("quantity").cast("long").alias("quantity"),
+            F.sum("revenue").cast(MONEY_SUM).alias("revenue"),
+        )
+    )
+    members = wh.read("dim_product").select("product_key", "product_id", "product_category", "price")
+    return members.join(sold, "product_key", "left").select(
+        "product_id",
+        "product_category",
+        "price",
+        *[F.coalesce(c, F.lit(0)).cast(t).alias(c) for c, t in (("facts", "long"), ("quantity", "long"), ("revenue", MONEY_SUM))],
+    )

@@ -1,11 +1,5 @@
 WITH
-{run1},
-{run2},
-run2_new AS (
-    SELECT w.*
-    FROM wh_run2 w
-    WHERE NOT EXISTS (SELECT 1 FROM wh_run1 a WHERE a.order_id = w.order_id AND a.product_id = w.product_id)
-),
+{two_runs},
 run1_prices AS (
     SELECT DISTINCT product_id, price FROM wh_run1
 )

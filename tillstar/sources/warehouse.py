@@ -7,20 +7,25 @@ Layout (all Parquet):
   load that created it. New members are appended after an anti-join on the
   natural key, so appending the same members twice adds nothing.
 * ``fact_sales``: partitioned by ``batch_id`` and ``year``. A load batch
-  replaces only its own ``batch_id`` partitions (dynamic overwrite), so a
-  replayed batch leaves the table unchanged; ``year`` lets year-filtered
-  reports prune files.
+  replaces its own ``batch_id`` folder as a whole, so a replayed batch leaves
+  the table unchanged; ``year`` lets year-filtered reports prune files.
 * ``rejects``: lines set aside by a batch (invalid quantity), by ``batch_id``.
+* ``unmatched``: lines waiting for a product extract that has their product,
+  by the ``batch_id`` that set them aside.
 * ``feed_files``: every feed file that contributed facts, numbered in arrival
   order; fact ``sales_id`` values derive from it.
 * ``load_log``: per batch counts of lines read, dropped, rejected, unmatched
-  and loaded.
+  and loaded, and ``load_no``, the order in which batches were first loaded.
+* ``sales_mart``: sales per store and month, by ``year`` and ``month``.
+* ``product_versions``: every version of a product's master data, append-only.
 * ``_staging``: per batch typed lines, written once and re-read by the steps
   of the load.
 """
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +41,7 @@ from pyspark.sql.types import (
 )
 
 from tillstar.config import ensure_checkpoint_dir
-from tillstar.schemas import DIMENSION_KEYS, FEED_SCHEMA, PRICE, REVENUE, STAR_TABLES
+from tillstar.schemas import DIMENSION_KEYS, FEED_SCHEMA, MONEY_SUM, PRICE, REVENUE, STAR_TABLES
 
 DIMENSIONS = ["dim_customer", "dim_supplier", "dim_store", "dim_date", "dim_product"]
 
@@ -47,6 +52,7 @@ STORAGE_SCHEMAS: dict[str, StructType] = {
     **{name: StructType([*STAR_TABLES[name].fields, _LOAD_BATCH]) for name in DIMENSIONS},
     "fact_sales": StructType([*STAR_TABLES["fact_sales"].fields, _BATCH_ID, StructField("year", IntegerType(), True)]),
     "rejects": StructType([*FEED_SCHEMA.fields, StructField("reason", StringType(), True), _BATCH_ID]),
+    "unmatched": StructType([*FEED_SCHEMA.fields, _BATCH_ID]),
     "feed_files": StructType(
         [
             StructField("feed_file", StringType(), False),
@@ -63,9 +69,35 @@ STORAGE_SCHEMAS: dict[str, StructType] = {
             StructField("unmatched_lines", LongType(), True),
             StructField("matched_lines", LongType(), True),
             StructField("already_loaded_lines", LongType(), True),
+            StructField("load_no", LongType(), True),
             _BATCH_ID,
         ]
     ),
+    "sales_mart": StructType(
+        [
+            StructField("store_id", IntegerType(), False),
+            StructField("facts", LongType(), False),
+            StructField("quantity", LongType(), False),
+            StructField("revenue", MONEY_SUM, False),
+            StructField("revenue_before", MONEY_SUM, True),
+            StructField("new_facts", LongType(), False),
+            StructField("refreshed_by", StringType(), True),
+            StructField("year", IntegerType(), True),
+            StructField("month", IntegerType(), True),
+        ]
+    ),
+    "product_versions": StructType(
+        [
+            StructField("product_id", StringType(), False),
+            StructField("product_category", StringType(), True),
+            StructField("price", PRICE, True),
+            StructField("supplier_id", IntegerType(), True),
+            StructField("supplier_name", StringType(), True),
+            StructField("store_id", IntegerType(), True),
+            StructField("store_name", StringType(), True),
+            StructField("valid_from", TimestampType(), True),
+        ]
+    ),
     "_staging": StructType(
         [
             *FEED_SCHEMA.fields,
@@ -89,6 +121,8 @@ STORAGE_SCHEMAS: dict[str, StructType] = {
 PARTITIONS = {
     "fact_sales": ["batch_id", "year"],
     "rejects": ["batch_id"],
+    "unmatched": ["batch_id"],
+    "sales_mart": ["year", "month"],
     "load_log": ["batch_id"],
     "_staging": ["batch_id", "status"],
 }
@@ -131,22 +165,38 @@ class Warehouse:
         """A star table with exactly its declared columns."""
         return self.read(name).select(*STAR_TABLES[name].fieldNames())
 
+    def _empty(self, name: str) -> None:
+        empty = self.spark.createDataFrame([], STORAGE_SCHEMAS[name])
+        # Static, so that the partitions it writes no rows to go as well.
+        writer = empty.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(*PARTITIONS.get(name, [])).parquet(self.path(name))
+
     def create_star_schema(self, reset: bool = False) -> None:
-        """Create the six tables empty: all of them when ``reset``, else only the absent ones."""
-        for name in STAR_TABLES:
-            if reset or not self.exists(name):
-                empty = self.spark.createDataFrame([], STORAGE_SCHEMAS[name])
-                # Static, so that a reset also removes the partitions it writes no rows to.
-                writer = empty.write.mode("overwrite").option("partitionOverwriteMode", "static")
-                if name in PARTITIONS:
-                    writer = writer.partitionBy(*PARTITIONS[name])
-                writer.parquet(self.path(name))
+        """Create the six tables empty, as far as they are absent.
+
+        With ``reset`` nothing of earlier loads remains: all tables of the
+        warehouse are emptied, set-aside lines and load records included.
+        """
+        for name in STORAGE_SCHEMAS:
+            if (reset and self.exists(name)) or (name in STAR_TABLES and not self.exists(name)):
+                self._empty(name)
 
     def append(self, table: str, df: DataFrame) -> None:
         df.select(*STORAGE_SCHEMAS[table].fieldNames()).write.mode("append").parquet(self.path(table))
 
-    def replace_batch(self, table: str, df: DataFrame) -> None:
-        """Write ``df`` replacing only the partitions it holds (one load batch)."""
+    def replace_batch(self, table: str, batch_id: str, df: DataFrame) -> None:
+        """Make ``df`` all that ``table`` holds of one load batch, whatever it held before."""
+        columns = [c for c in STORAGE_SCHEMAS[table].fieldNames() if c != "batch_id"]
+        (
+            df.select(*columns)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+            .partitionBy(*[c for c in PARTITIONS[table] if c != "batch_id"])
+            .parquet(f"{self.path(table)}/batch_id={quote(batch_id)}")
+        )
+
+    def replace_partitions(self, table: str, df: DataFrame) -> None:
+        """Write ``df``, replacing only the partitions that it has rows for."""
         (
             df.select(*STORAGE_SCHEMAS[table].fieldNames())
             .write.mode("overwrite")
@@ -155,11 +205,13 @@ class Warehouse:
             .parquet(self.path(table))
         )
 
-    def has_other_batches(self, table: str, batch_id: str) -> bool:
-        df = self.read_or_none(table)
-        if df is None:
-            return False
-        return df.where(F.col("batch_id") != F.lit(batch_id)).limit(1).count() > 0
+    def load_number(self, batch_id: str) -> int:
+        """The place of a batch in the order of first loads; the next free one for a new batch."""
+        log = self.read("load_log").agg(
+            F.max(F.when(F.col("batch_id") == batch_id, F.col("load_no"))).alias("own"), F.max("load_no").alias("last")
+        )
+        own, last = log.first()
+        return own if own is not None else (last or 0) + 1
 
     def row_counts(self) -> DataFrame:
         """One row per star table: its name and the rows it holds (one job; Parquet footers answer the counts)."""
