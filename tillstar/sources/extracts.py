@@ -8,6 +8,7 @@ Parquet and CSV (with a header) are both accepted.
 
 from __future__ import annotations
 
+import csv
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,11 +23,24 @@ def table_path(source_dir: str, name: str) -> str:
     return os.path.join(source_dir, f"{name}.parquet")
 
 
+def _exact_names(spark: SparkSession, path: str, df: DataFrame) -> DataFrame:
+    """``df``, read from CSV, under the names of its header.
+
+    Of names that differ only in case, which Spark cannot tell apart, the one
+    in lower case stays, else the first.
+    """
+    header = next(csv.reader([spark.read.text(path).first()[0]]))
+    chosen = {name.lower(): i for i, name in reversed(list(enumerate(header)))}
+    chosen |= {name: i for i, name in reversed(list(enumerate(header))) if name == name.lower()}
+    numbered = df.toDF(*map(str, range(len(header))))
+    return numbered.select(*[F.col(str(i)).alias(header[i]) for i in sorted(chosen.values())])
+
+
 def read_text_table(spark: SparkSession, path: str) -> DataFrame:
     """Read an extract as given: Parquet as stored, CSV with a header and every column as text."""
     if path.endswith(".csv") or path.endswith(".csv/"):
         reader = spark.read.option("header", True).option("inferSchema", False).option("encoding", "UTF-8")
-        df = reader.csv(path)
+        df = _exact_names(spark, path, reader.csv(path))
         if "line_no" not in df.columns:
             # Extract position follows the file's split order.
             df = df.withColumn("line_no", F.monotonically_increasing_id() + 1)
