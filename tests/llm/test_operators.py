@@ -94,9 +94,14 @@ def shingles(text: str | None) -> set:
     return {tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
 
 
-def test_near_duplicates_equal_all_pairs(spark, docs, no_docs):
+@pytest.mark.parametrize("block_nodes", [1 << 11, 3])
+def test_near_duplicates_equal_all_pairs(spark, docs, no_docs, block_nodes, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_NODES", block_nodes)  # the smaller one cuts meetings into blocks
     base = words(4, 120)
     chain = [(100 + i, " ".join(base[i * 4 :] + words(50 + i, i * 4)), "a", "x") for i in range(12)]
+    # Around one text: some close to it, some at the edge of linking with it, and some that link to those only.
+    edge = words(6, 150)
+    chain += [(200 + i, " ".join(edge[: 150 - i] + words(70 + i % 3, i)), "a", "x") for i in range(0, 40, 2)]
     unique = docs.where("doc_id is not null").dropDuplicates(["doc_id"])
     all_docs = unique.unionByName(spark.createDataFrame(chain, DOCS))
     sets = {r["doc_id"]: shingles(r["text"]) for r in all_docs.collect()}

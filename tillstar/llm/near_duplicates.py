@@ -9,8 +9,10 @@ pair must meet under each of several orders before its sets are compared.
   corpus quotes brings no documents together unless they hold little else.
 * Documents that share a prefix shingle meet at the smallest of them, their
   pivot, not in pairs. The next order splits the meeting further.
-* Equal sets are merged before anything is joined, and a large meeting is
-  compared in blocks, of which each returns at most one link per document.
+* Equal sets are merged before anything is joined. A large meeting is dealt into
+  blocks that each compare their own documents and the pivot. The distance 1 - J
+  obeys the triangle inequality, so most pairs of different blocks are ruled out
+  by their distances to the pivot, and only the others meet once more.
 """
 
 from __future__ import annotations
@@ -39,6 +41,8 @@ COUNTED = 1 << 22
 # Shingles and nodes that one block of a meeting holds.
 BLOCK = 1 << 18
 BLOCK_NODES = 1 << 11
+# 64-bit blocks of the filter that picks the documents to read again.
+FILTER_BLOCKS = 1 << 20
 
 
 def common_shingles(docs: DataFrame) -> Common:
@@ -164,31 +168,50 @@ def of_like_size(met: DataFrame, sizes: DataFrame) -> DataFrame:
     return sized.join(fitting, ["meeting", "n_shingles"], "left_semi").select("meeting", "node")
 
 
-def full_sets(docs: DataFrame, members: DataFrame, common: Common) -> DataFrame:
-    """The whole shingle set of the nodes in ``members``, and their prefixes of the other orders."""
+def probably_in(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of the documents in ``nodes``, and of a few others.
+
+    A Bloom filter of fixed size picks them where they are read, so that texts
+    that nothing needs never move. Later joins are exact.
+    """
+    code = lambda column: F.xxhash64(F.col(column).cast("long"))
+    slot = code("node").bitwiseAND(F.lit(FILTER_BLOCKS - 1))
+    bit = lambda shift: F.expr(f"shiftleft(1L, cast(shiftrightunsigned(xxhash64(node), {shift}) & 63 AS int))")
+    blocks = nodes.groupBy(slot.alias("slot")).agg(F.bit_or(bit(32).bitwiseOR(bit(40))).alias("bits")).toArrow()
+    held = np.zeros(FILTER_BLOCKS, np.uint64)
+    held[blocks["slot"].to_numpy()] = blocks["bits"].to_numpy().view(np.uint64)
+
+    def rows(batches):
+        for batch in batches:
+            h = batch.column("code").to_numpy().view(np.uint64)
+            found = held[h & np.uint64(FILTER_BLOCKS - 1)]
+            for shift in (32, 40):
+                found = np.where(found >> ((h >> np.uint64(shift)) & np.uint64(63)) & np.uint64(1), found, np.uint64(0))
+            yield batch.filter(pa.array(found != 0)).select(["doc_id", "text"])
+
+    coded = docs.select(F.col("doc_id").cast("long"), "text", code("doc_id").alias("code"))
+    return coded.mapInArrow(rows, "doc_id long, text string")
+
+
+def other_prefixes(docs: DataFrame, nodes: DataFrame, common: Common) -> DataFrame:
+    """The prefixes of the nodes in ``nodes`` in all orders but the first."""
+    others = [f"prefix_{i}" for i in range(1, len(ORDERS))]
 
     def rows(batches):
         for batch in batches:
             for part in slices(batch, "text"):
                 sets = list(shingle_sets(part.column("text")))
-                columns = [part.column("doc_id"), pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64()))]
-                for key in ORDERS[1:]:
-                    columns.append(
-                        pa.array([prefix(x, common, key).view(np.int64) for x in sets], pa.list_(pa.int64()))
-                    )
-                yield pa.RecordBatch.from_arrays(columns, ["node", "shingles", *others])
+                prefixes = [[prefix(x, common, key).view(np.int64) for x in sets] for key in ORDERS[1:]]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), *[pa.array(x, pa.list_(pa.int64())) for x in prefixes]], ["node", *others]
+                )
 
-    others = [f"prefix_{i}" for i in range(1, len(ORDERS))]
-    # Written on their own, the ids have a known size: while Spark finds them
-    # small enough to broadcast, no text is moved.
-    wanted = stored(members.select("node").distinct(), "nodes")
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(wanted, "node", "left_semi")
-    schema = ", ".join(["node long, shingles array<long>", *(f"{x} array<long>" for x in others)])
-    return texts.select(F.col("node").alias("doc_id"), "text").mapInArrow(rows, schema)
+    schema = ", ".join(["node long", *(f"{x} array<long>" for x in others)])
+    return probably_in(docs, nodes).mapInArrow(rows, schema)
 
 
-def linked(sets: list[np.ndarray]) -> np.ndarray:
-    """For every set the first one that it reaches by links, itself included."""
+def linked(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """For every set the first one that it reaches by links, itself included, and its distance to the first of all."""
     size = np.array([len(x) for x in sets])
     owner = np.repeat(np.arange(len(sets)), size)
     shingle, n = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)[1:]
@@ -202,6 +225,7 @@ def linked(sets: list[np.ndarray]) -> np.ndarray:
         held = np.zeros((len(sets), width), np.float32)
         held[owner[a:b], column[a:b] - start] = 1
         both += held @ held.T
+    apart = 1 - both[0] / (size[0] + size - both[0])
     links = 100 * both >= PERCENT * (size[:, None] + size - both)
     np.fill_diagonal(links, True)
     first = np.arange(len(sets))
@@ -209,39 +233,69 @@ def linked(sets: list[np.ndarray]) -> np.ndarray:
         nearer = np.array([first[row].min() for row in links])
         nearer = nearer[nearer]
         if (nearer == first).all():
-            return first
+            return first, apart
         first = nearer
 
 
-def compare(met: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links (``a``, ``b``) between the nodes of each meeting, enough to connect all that are linked.
+def dealt(met: DataFrame) -> DataFrame:
+    """Add ``blocks``, into how many a ``meeting`` is cut to stay small, ``own``, a node's block, and the ``pivot``."""
+    totals = met.groupBy("meeting").agg(
+        F.ceil(F.greatest(F.sum("n_shingles") / BLOCK, F.count("*") / BLOCK_NODES)).cast("int").alias("blocks"),
+        F.min("node").alias("pivot"),
+    )
+    return met.join(totals, "meeting").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+
 
-    A meeting with more than ``BLOCK`` shingles or ``BLOCK_NODES`` nodes is cut
-    into blocks, and each pair of its blocks is compared on its own.
+def links_within(docs: DataFrame, placed: DataFrame) -> DataFrame:
+    """Compare the nodes that share ``meeting``, ``i`` and ``j``.
+
+    ``a`` reaches ``b``, the smallest such node; ``apart`` is its distance to the smallest node of all.
     """
-    members = met.join(sets.select("node", "shingles"), "node")
-    blocks = (
-        met.join(sets.select("node", F.size("shingles").alias("size")), "node")
-        .groupBy("meeting")
-        .agg(F.ceil(F.greatest(F.sum("size") / BLOCK, F.count("*") / BLOCK_NODES)).cast("int").alias("blocks"))
-    )
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    dealt = (
-        members.join(blocks, "meeting")
-        .withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("meeting", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "shingles")
-    )
 
     def links(group: pa.Table) -> pa.Table:
-        group = group.combine_chunks()
-        node, column = group["node"].to_numpy(), group["shingles"].combine_chunks()
-        flat, edges = column.values.to_numpy(), column.offsets.to_numpy()
-        first = linked([flat[a:b] for a, b in zip(edges, edges[1:])])
-        new = first != np.arange(len(node))
-        return pa.table({"a": pa.array(node[new]), "b": pa.array(node[first[new]])})
+        group = group.sort_by("node").combine_chunks()
+        node = group["node"].to_numpy()
+        first, apart = linked(list(shingle_sets(group["text"].combine_chunks())))
+        return pa.table({"meeting": group["meeting"], "a": node, "b": node[first], "apart": apart})
+
+    # Written on their own, the ids have a known size, which decides how the texts reach them.
+    placed = stored(placed.select("meeting", "i", "j", "node"), "placed")
+    texts = probably_in(docs, placed.select("node").distinct()).withColumnRenamed("doc_id", "node")
+    return (
+        placed.join(texts, "node")
+        .groupBy("meeting", "i", "j")
+        .applyInArrow(links, "meeting long, a long, b long, apart double")
+    )
 
-    return dealt.groupBy("meeting", "i", "j").applyInArrow(links, "a long, b long")
+
+def compare(docs: DataFrame, met: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) between the nodes of each meeting, enough to connect all that are linked."""
+    in_blocks = dealt(met)
+    # The pivot goes to every block of its meeting.
+    everywhere = F.when(F.col("node") == F.col("pivot"), F.sequence(F.lit(0), F.col("blocks") - 1))
+    placed = in_blocks.withColumn("i", F.explode(F.coalesce(everywhere, F.array("own")))).withColumn("j", F.col("i"))
+    found = stored(links_within(docs, placed), "links")
+    links = found.select("a", "b").where("a <> b")
+
+    # Nodes that are linked to the pivot are connected. One that is not can only link to a node
+    # of another block whose distance to the pivot differs from its own by no more than a link's.
+    reach, rounding = 1 - PERCENT / 100, 1e-9
+    cut = in_blocks.where("blocks > 1").select("meeting", F.col("node").alias("a"), "n_shingles")
+    apart = cut.join(found.groupBy("meeting", "a").agg(F.max("apart").alias("apart")), ["meeting", "a"])
+    is_far = F.col("apart") > reach - rounding
+    nearest = apart.where(is_far).groupBy("meeting").agg(F.min("apart").alias("least"))
+    left = stored(
+        apart.join(nearest, "meeting")
+        .where(is_far | (F.col("apart") >= F.col("least") - reach - rounding))
+        .select("meeting", F.col("a").alias("node"), "n_shingles"),
+        "left-over",
+    )
+    if left.isEmpty():
+        return links
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    pairs = dealt(left).withColumn("other", other)
+    pairs = pairs.withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other"))
+    return links.unionByName(links_within(docs, pairs).select("a", "b").where("a <> b"))
 
 
 def groups(docs: DataFrame) -> DataFrame:
@@ -268,10 +322,10 @@ def groups(docs: DataFrame) -> DataFrame:
     )
     sizes = table.groupBy(F.col("doc_id").alias("node")).agg(F.max("n_shingles").alias("n_shingles"))
     met = stored(of_like_size(meetings(first), sizes), "meetings")
-    sets = stored(full_sets(known, met, common), "sets")
+    prefixes = stored(other_prefixes(known, met.select("node").distinct(), common), "prefixes")
     for i in range(1, len(ORDERS)):
-        met = meetings(met.join(sets.select("node", F.col(f"prefix_{i}").alias("prefix")), "node"))
-    found = components(compare(stored(met, "meetings"), sets))
+        met = meetings(met.join(prefixes.select("node", F.col(f"prefix_{i}").alias("prefix")), "node"))
+    found = components(compare(known, stored(met.join(sizes, "node"), "meetings")))
     reached = nodes.join(found, "node", "left").select(
         "set_id", F.coalesce("component", "node").alias("component")
     )
