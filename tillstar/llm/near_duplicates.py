@@ -33,14 +33,14 @@ PERCENT = 80
 ORDERS = (0, 0x5851F42D4C957F2D)
 # So many of the commonest shingles are known by name to all tasks. Which they
 # are decides how fast the join is, never what it returns.
-COMMON = 1 << 21
+COMMON = 1 << 19
 LISTED = np.uint64((1 << 23) - 1)
 Common = tuple[np.ndarray, np.ndarray, np.ndarray]
 # Shingles that a task counts at once.
 COUNTED = 1 << 22
 # Shingles and nodes that one block of a meeting holds.
 BLOCK = 1 << 18
-BLOCK_NODES = 1 << 11
+BLOCK_NODES = 1 << 9
 # 64-bit blocks of the filter that picks the documents to read again.
 FILTER_BLOCKS = 1 << 20
 
