@@ -173,6 +173,15 @@ def test_every_text_loses_its_repeated_lines(spark, tmp_root):
     assert found == {(1, 0, digest("menu\nfirst")), (2, 2, digest("second")), (3, 0, None), (4, 1, digest(""))}
 
 
+def test_texts_that_share_an_id_lose_only_their_own_lines(spark):
+    rows = [(1, "menu"), (8, "menu\nA only here"), (8, "B only here\nmenu"), (8, "B only here\nmenu"), (8, None), (9, "A only here\nC")]
+    docs = spark.createDataFrame([(*r, 5) for r in rows], "doc_id long, text string, first_line int")
+    found = line_dedup.remove_repeated_lines(docs)
+    assert found.columns == docs.columns
+    texts = sorted((r["doc_id"], r["text"] or "") for r in found.collect())
+    assert texts == [(1, "menu"), (8, ""), (8, "A only here"), (8, "B only here"), (8, "B only here"), (9, "C")]
+
+
 def reference_ids(text: str | None) -> list[int]:
     from tokenizers import Tokenizer
 

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.llm.storage import stored
@@ -105,6 +105,7 @@ def line_table(docs: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> DataFr
         for batch in batches:
             for part in slices(batch, "text"):
                 words, line, text, number = words_by_line(part.column("text"))
+                number = number + part.column("first_line").to_numpy()[text]
                 if not len(words):
                     continue
                 words, line, first = ordered_sets(words, line, common)
@@ -132,7 +133,7 @@ def line_table(docs: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> DataFr
                     ["doc_id", "line", "size", "set_id", "low", "high", "prefix"],
                 )
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(rows, LINE_SCHEMA)
+    return docs.select("doc_id", "text", "first_line").mapInArrow(rows, LINE_SCHEMA)
 
 
 def near_pairs(
@@ -245,6 +246,7 @@ def sets_of(docs: DataFrame, wanted: DataFrame, common: tuple[np.ndarray, np.nda
         for batch in batches:
             for part in slices(batch, "text"):
                 words, line, text, number = words_by_line(part.column("text"))
+                number = number + part.column("first_line").to_numpy()[text]
                 if not len(words):
                     continue
                 words, line, first = ordered_sets(words, line, common)
@@ -265,7 +267,7 @@ def sets_of(docs: DataFrame, wanted: DataFrame, common: tuple[np.ndarray, np.nda
                     )
 
     lines = wanted.groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(lines, "doc_id")
+    texts = docs.select("doc_id", "text", "first_line").join(lines, "doc_id")
     return texts.mapInArrow(rows, "doc_id long, line int, words array<long>")
 
 
@@ -305,15 +307,47 @@ def later_matches(meeting: np.ndarray, age: np.ndarray, words: np.ndarray, first
     return found
 
 
+def with_first_lines(docs: DataFrame) -> DataFrame:
+    """Add ``first_line``, the number of a text's first line: 0, or more for a further text of the same ``doc_id``.
+
+    Every line of different texts then has a number of its own. Rows equal in id and text count as one.
+    """
+    code = F.xxhash64("text")
+    several = stored(
+        docs.groupBy("doc_id").agg(F.min(code).alias("least"), F.max(code).alias("most")).where("least <> most"), "repeated-ids"
+    )
+    if several.isEmpty():
+        return docs.withColumn("first_line", F.lit(0))
+    size = F.size(F.split(F.coalesce("text", F.lit("")), "\n"))
+    before = Window.partitionBy("doc_id").orderBy("code").rowsBetween(Window.unboundedPreceding, -1)
+    further = (
+        docs.join(several, "doc_id", "left_semi")
+        .groupBy("doc_id", code.alias("code"))
+        .agg(F.max(size).alias("size"))
+        .select("doc_id", "code", F.coalesce(F.sum("size").over(before), F.lit(0)).cast("int").alias("first_line"))
+    )
+    return (
+        docs.withColumn("code", code)
+        .join(further, ["doc_id", "code"], "left")
+        .drop("code")
+        .withColumn("first_line", F.coalesce("first_line", F.lit(0)))
+    )
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``line`` (from 0) of every line that matches an earlier one.
 
     Lines end at ``\\n``; their order is that of ``doc_id``, then place in the
-    text. Words are split at ASCII white space, with A-Z in lower case. Lines
+    text. If an id has several texts, their lines are numbered on from one text
+    to the next (see :func:`with_first_lines`). Words are split at ASCII white space, with A-Z in lower case. Lines
     without a word, null texts and documents without an id stay out of it.
     Words are compared by 64-bit hashes.
     """
-    known = docs.where("doc_id is not null").select("doc_id", "text")
+    return _repeated_lines(with_first_lines(docs.select(F.col("doc_id").cast("long"), "text")))
+
+
+def _repeated_lines(docs: DataFrame) -> DataFrame:
+    known = docs.where("doc_id is not null").select("doc_id", "text", "first_line")
     common = common_words(known)
     lines = stored(line_table(known, common), "lines")
     one = F.min(F.struct("doc_id", "line", "size", "low", "high", "prefix")).alias("first")
@@ -367,9 +401,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
 
 def without_lines(text: Column, lines: Column) -> Column:
-    """``text`` without the lines at the numbers in ``lines``."""
+    """``text`` without the lines at the places in ``lines``."""
     return F.array_join(
-        F.filter(F.split(text, "\n"), lambda x, i: ~F.array_contains(F.coalesce(lines, F.array().cast("array<int>")), i)),
+        F.filter(F.split(text, "\n"), lambda x, i: ~F.array_contains(lines, i)),
         "\n",
     )
 
@@ -379,9 +413,17 @@ def remove_repeated_lines(docs: DataFrame, removed: str | None = None) -> DataFr
 
     With ``removed``, a last column of that name says how many lines went.
     """
-    gone = repeated_lines(docs).groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
-    rows = docs.select(F.struct(*docs.columns).alias("document"), F.col("doc_id").cast("long").alias("doc_id"))
-    count = [F.coalesce(F.size("lines"), F.lit(0)).alias(removed)] if removed else []
-    return rows.join(gone, "doc_id", "left").select(
-        F.col("document").withField("text", without_lines(F.col("document.text"), F.col("lines"))).alias("document"), *count
-    ).select("document.*", *([removed] if removed else []))
+    rows = with_first_lines(
+        docs.select(F.struct(*docs.columns).alias("document"), F.col("doc_id").cast("long").alias("doc_id"), "text")
+    )
+    gone = _repeated_lines(rows).groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
+    # The places within this text; lines of another text of the same id lie outside it.
+    size = F.size(F.split(F.coalesce("document.text", F.lit("")), "\n"))
+    own = F.transform(F.coalesce("lines", F.array().cast("array<int>")), lambda n: n - F.col("first_line"))
+    own = F.filter(own, lambda n: (n >= 0) & (n < size))
+    placed = rows.join(gone, "doc_id", "left").select("document", own.alias("places"))
+    count = [F.size("places").alias(removed)] if removed else []
+    text = without_lines(F.col("document.text"), F.col("places"))
+    return placed.select(F.col("document").withField("text", text).alias("changed"), *count).select(
+        "changed.*", *([removed] if removed else [])
+    )
