@@ -37,7 +37,7 @@ COMMON = 1 << 19
 LISTED = np.uint64((1 << 23) - 1)
 Common = tuple[np.ndarray, np.ndarray, np.ndarray]
 # Shingles that a task counts at once.
-COUNTED = 1 << 22
+COUNTED = 1 << 20
 # Shingles and nodes that one block of a meeting holds.
 BLOCK = 1 << 18
 BLOCK_NODES = 1 << 9

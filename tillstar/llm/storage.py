@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Whether Spark deletes the shuffle files of a query when it ends.
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Rows that go to Python at once. Texts are long, and a task holds several copies of a batch.
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+WHILE_WRITING = {FREE_SHUFFLES: "true", BATCH_ROWS: "1000"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,10 +38,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Nothing needs the shuffle files of ``df`` after that, so Spark frees them at once.
     """
     conf, path = df.sparkSession.conf, new_folder(df.sparkSession, name)
-    before = conf.get(FREE_SHUFFLES)
-    conf.set(FREE_SHUFFLES, "true")
+    before = {key: conf.get(key) for key in WHILE_WRITING}
     try:
+        for key, value in WHILE_WRITING.items():
+            conf.set(key, value)
         df.write.parquet(path)
     finally:
-        conf.set(FREE_SHUFFLES, before)
+        for key, value in before.items():
+            conf.set(key, value)
     return df.sparkSession.read.schema(df.schema).parquet(path)
