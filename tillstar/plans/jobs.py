@@ -23,7 +23,7 @@ from tillstar.config import apply_recommended_conf, ensure_checkpoint_dir, work_
 from tillstar.functions import cleaning
 from tillstar.operators import feed as feed_ops
 from tillstar.operators import joins, masters
-from tillstar.plans import catalog, customers, forecast, history, load, mart, monitor, quality, registry, reports
+from tillstar.plans import catalog, customers, forecast, history, load, mart, monitor, quality, registry, reports, returns
 from tillstar.sources import extracts
 from tillstar.sources.warehouse import Warehouse
 
@@ -275,6 +275,11 @@ def product_history(spark: SparkSession, source_dir: str, cutoff: dt.datetime =
     return history.credited_versions(wh, {"run1": None, "run2": cutoff})
 
 
+def return_matching(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every returned line of the two-run load with the purchase it takes back and its value at the price paid."""
+    return returns.match_returns(incremental_warehouse(spark, source_dir))
+
+
 def warehouse_sql_session(spark: SparkSession, source_dir: str, text: str = catalog.STORE_CUSTOMERS_SQL) -> DataFrame:
     """The rows of any SQL text over the stored warehouse, run in a session that loaded and defined nothing."""
     database = catalog.publish(batch_warehouse(spark, source_dir))
