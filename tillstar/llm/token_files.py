@@ -79,7 +79,8 @@ def read(spark: SparkSession, path: str) -> DataFrame:
         .agg(F.sum("n_tokens").alias("total"))
         .select("file_part", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("file_start"))
     )
-    return files.join(offsets, "file_part").select(
+    # One row of two numbers per file: small enough to send everywhere, so the ids are not shuffled.
+    return files.join(F.broadcast(offsets), "file_part").select(
         "doc_id", (F.col("file_start") + F.col("place")).alias("start"), "n_tokens", "ids"
     )
 

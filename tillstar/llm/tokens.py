@@ -9,6 +9,7 @@ from their words' ids by array operations.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -18,6 +19,9 @@ import pyarrow.compute as pc
 
 VOCABULARY = "word_bpe_49k.json"
 MOST_REMEMBERED = 600_000
+# Marks that neither join with the letter before them nor belong to a special token.
+MARKS = ",.;:!?#$%&*"
+LAST_LATIN = "\u024f"
 
 
 def vocabulary_file() -> str:
@@ -38,14 +42,14 @@ class WordEncoder:
 
     def _encode(self, word: str) -> bytes:
         # Letters and the marks after them are encoded apart by the vocabulary's own rules.
-        stem = word.rstrip(",.")
-        if stem != word and stem.isascii() and stem[-1:].isalpha():
+        stem = word.rstrip(MARKS)
+        if stem != word and stem[-1:].isalpha() and stem[-1] <= LAST_LATIN:
             return self._ids(stem) + self._ids(word[len(stem) :])
         if word.isascii() and word.isalpha():  # one piece: no rule splits or changes it
             ids = [t.id for t in self.model.tokenize(word.lower())]
         else:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        return np.array(ids, np.int32).tobytes()
+        return array("i", ids).tobytes()
 
     def _ids(self, word: str) -> bytes:
         ids = self.known.get(word)
@@ -62,7 +66,8 @@ class WordEncoder:
         # Lower case is what the vocabulary is made of; plain words in it are fewer. In others, case may
         # tell a special token from text, or a letter that joins with the mark after it.
         coded = pc.if_else(pc.ascii_is_alpha(own), pc.ascii_lower(own), own).dictionary_encode()
-        ids = [self._ids(w) for w in coded.dictionary.to_pylist()]
+        known = self.known
+        ids = [known[w] if w in known else self._ids(w) for w in coded.dictionary.to_pylist()]
         flat = np.frombuffer(b"".join(ids), np.int32)
         size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         first = np.cumsum(size) - size
