@@ -227,9 +227,40 @@ def test_packing_places_every_piece_once(docs, no_docs):
 def test_packing_needs_few_sequences():
     rng = np.random.default_rng(2)
     counts = np.bincount(np.clip(rng.lognormal(3.5, 1, 5000).astype(int), 1, 256), minlength=257)
-    plan = packing.make_plan(counts, rounds=40)
-    least = -(-int(counts @ np.arange(257)) // 256)
+    plan = packing.make_plan(counts)
+    tokens_in_all = int(counts @ np.arange(257))
+    least = -(-tokens_in_all // 256)
     assert least <= plan.sequences <= least + 2
+    assert plan.by_program > 0.8 * tokens_in_all
+
+
+def fewest_sequences(lengths: list[int], capacity: int) -> int:
+    """By trying every place for every piece."""
+
+    def most_needed(rest: list[int], gaps: list[int], best: int) -> int:
+        if len(gaps) >= best or not rest:
+            return min(best, len(gaps))
+        for i in {gap: i for i, gap in enumerate(gaps) if gap >= rest[0]}.values():
+            best = most_needed(rest[1:], [*gaps[:i], gaps[i] - rest[0], *gaps[i + 1 :]], best)
+        return most_needed(rest[1:], [*gaps, capacity - rest[0]], best)
+
+    return most_needed(sorted(lengths, reverse=True), [], len(lengths))
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.lists(st.integers(1, 20), min_size=1, max_size=9))
+def test_packing_is_near_the_fewest_sequences(lengths):
+    plan = packing.make_plan(np.bincount(lengths, minlength=21))
+    assert plan.sequences <= fewest_sequences(lengths, 20) + 1
+
+
+def test_best_fill_equals_all_choices():
+    sizes, worth, most = np.array([3, 5, 7]), np.array([3.0, 5.5, 7.1]), np.array([4, 1, 2])
+    choices = [np.array(c) for c in np.ndindex(5, 2, 3)]
+    for capacity in range(1, 30):
+        way = packing.best_fill(sizes, worth, most, capacity)
+        assert way @ sizes <= capacity and (way <= most).all()
+        assert way @ worth == pytest.approx(max(c @ worth for c in choices if c @ sizes <= capacity))
 
 
 TURNS = "conv_id long, turn long, role string, text string, turns string"
