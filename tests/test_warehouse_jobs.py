@@ -2,14 +2,16 @@
 
 import datetime as dt
 from decimal import Decimal
+from pathlib import Path
 
 import fixtures
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import functions as F
 
 from tillstar.operators.masters import clean_product_master
-from tillstar.plans import catalog, customers, forecast, growth, history, load, mart, monitor, quality
+from tillstar.plans import catalog, customers, erasure, forecast, growth, history, load, mart, monitor, quality
 from tillstar.sources import extracts
 from tillstar.sources.warehouse import STORAGE_SCHEMAS, Warehouse
 
@@ -134,6 +136,44 @@ def test_rebuild_leaves_nothing_of_earlier_loads(spark, wh, tmp_root):
     assert [r["price"] for r in wh.read("dim_product").collect()] == [Decimal("20.00")]
 
 
+def erased_ids_on_disk(wh, ids):
+    """Stored Parquet files of the warehouse, working copies included, that hold one of ``ids``."""
+    found = []
+    for path in Path(wh.root).rglob("*.parquet"):
+        for column in pq.read_table(path, partitioning=None).to_pydict().values():
+            if ids & {x for x in column if isinstance(x, str)}:
+                found.append(str(path))
+    return found
+
+
+@pytest.mark.parametrize("stop_at", [None, "rejects", "_staging", "fact_sales", "dim_customer"])
+def test_erased_customers_leave_their_sales(spark, wh, monkeypatch, stop_at):
+    before, totals = {r["customer_id"]: r for r in wh.read("dim_customer").collect()}, monitor.kpi_totals(wh).first()
+    assert erased_ids_on_disk(wh, {"C1", "C9"})
+    if stop_at:
+        replace = Warehouse.replace_partitions
+
+        def stop(self, table, df):
+            if table == stop_at:
+                raise RuntimeError("planned stop")
+            replace(self, table, df)
+
+        with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="planned stop"):
+            patch.setattr(Warehouse, "replace_partitions", stop)
+            erasure.erase_inactive_customers(wh, dt.date(2017, 6, 1))
+    erasure.erase_inactive_customers(wh, dt.date(2017, 6, 1))
+    after = {r["customer_id"]: r for r in wh.read("dim_customer").collect()}
+    assert set(after) == {"", "C2"} and after["C2"] == before["C2"]
+    assert (after[""]["gender"], after[""]["marital_status"]) == (None, 0)
+    assert monitor.kpi_totals(wh).first()[:2] == totals[:2]
+    rows = {r["customer_id"]: (r["facts"], r["last_date"]) for r in erasure.customer_totals(wh).collect()}
+    assert rows == {"": (3, dt.date(2017, 1, 7)), "C2": (3, dt.date(2018, 1, 1))}
+    assert not erased_ids_on_disk(wh, {"C1", "C9"})
+    stored = contents(wh)
+    erasure.erase_inactive_customers(wh, dt.date(2017, 6, 1))
+    assert contents(wh) == stored
+
+
 def test_lines_that_are_too_large_do_not_stop_the_audit(spark, tmp_root):
     from tillstar.operators.feed import clean_type_transactions, dedup_transactions
     from tillstar.operators.joins import enrich_with_products

@@ -23,7 +23,20 @@ from tillstar.config import apply_recommended_conf, ensure_checkpoint_dir, work_
 from tillstar.functions import cleaning
 from tillstar.operators import feed as feed_ops
 from tillstar.operators import joins, masters
-from tillstar.plans import catalog, customers, forecast, history, load, mart, monitor, quality, registry, reports, returns
+from tillstar.plans import (
+    catalog,
+    customers,
+    erasure,
+    forecast,
+    history,
+    load,
+    mart,
+    monitor,
+    quality,
+    registry,
+    reports,
+    returns,
+)
 from tillstar.sources import extracts
 from tillstar.sources.warehouse import Warehouse
 
@@ -280,6 +293,13 @@ def return_matching(spark: SparkSession, source_dir: str) -> DataFrame:
     return returns.match_returns(incremental_warehouse(spark, source_dir))
 
 
+def customer_erasure(spark: SparkSession, source_dir: str, keep_from: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
+    """Erase customers without a sale since ``keep_from`` from a loaded warehouse; sales per remaining customer."""
+    wh = own_warehouse(spark, source_dir, "erasure")
+    erasure.erase_inactive_customers(wh, keep_from)
+    return erasure.customer_totals(wh).drop("customer_key")
+
+
 def warehouse_sql_session(spark: SparkSession, source_dir: str, text: str = catalog.STORE_CUSTOMERS_SQL) -> DataFrame:
     """The rows of any SQL text over the stored warehouse, run in a session that loaded and defined nothing."""
     database = catalog.publish(batch_warehouse(spark, source_dir))

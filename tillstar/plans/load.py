@@ -328,6 +328,7 @@ def load_batch(
     cleans its static masters once); otherwise the extracts are cleaned here.
     """
     wh.ensure_checkpoint_dir()
+    wh.finish_rewrite()
     owned = masters is None
     if owned:
         masters = Masters.clean(product_extract, customer_extract)

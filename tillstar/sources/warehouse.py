@@ -20,6 +20,8 @@ Layout (all Parquet):
 * ``product_versions``: every version of a product's master data, append-only.
 * ``_staging``: per batch typed lines, written once and re-read by the steps
   of the load.
+* ``_rewrites``: the new rows of a table whose stored files are being replaced,
+  until that is done.
 """
 
 from __future__ import annotations
@@ -201,10 +203,37 @@ class Warehouse:
             df.select(*STORAGE_SCHEMAS[table].fieldNames())
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*PARTITIONS[table])
+            .partitionBy(*PARTITIONS.get(table, []))
             .parquet(self.path(table))
         )
 
+    def rewrite(self, table: str, df: DataFrame) -> None:
+        """Replace the partitions that ``df`` has rows for (a table without partitions as a whole).
+
+        ``df`` may read what it replaces: its rows are first written beside the
+        table. A stop while the table's own files are replaced loses nothing,
+        as ``finish_rewrite`` goes on from that copy.
+        """
+        df.select(*STORAGE_SCHEMAS[table].fieldNames()).write.mode("overwrite").parquet(self.path(f"_rewrites/{table}"))
+        self._set_pending([table])
+        self.finish_rewrite()
+
+    def _set_pending(self, tables: list[str]) -> None:
+        rows = self.spark.createDataFrame([(t,) for t in tables], "table_name string")
+        rows.write.mode("overwrite").parquet(self.path("_rewrites/pending"))
+
+    def finish_rewrite(self) -> None:
+        """Complete a rewrite that was stopped after its copy was whole; otherwise do nothing."""
+        try:
+            pending = self.spark.read.schema("table_name string").parquet(self.path("_rewrites/pending")).collect()
+        except AnalysisException:
+            return
+        for (table,) in pending:
+            copy, schema = self.path(f"_rewrites/{table}"), STORAGE_SCHEMAS[table]
+            self.replace_partitions(table, self.spark.read.schema(schema).parquet(copy))
+            self._set_pending([])
+            self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(copy)
+
     def load_number(self, batch_id: str) -> int:
         """The place of a batch in the order of first loads; the next free one for a new batch."""
         log = self.read("load_log").agg(
