@@ -117,6 +117,21 @@ def test_near_duplicates_equal_all_pairs(spark, docs, no_docs, block_nodes, monk
     assert near_duplicates.groups(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("split_bytes", [0, 1 << 23])  # with 0, all meetings stay whole
+def test_only_near_copies_are_compared(spark, split_bytes, monkeypatch):
+    """Unlike texts that quote one rare passage meet, but their texts need not move."""
+    monkeypatch.setattr(near_duplicates, "COMMON", 1)  # so the passage counts as rare
+    monkeypatch.setattr(near_duplicates, "SPLIT_BYTES", split_bytes)
+    compared, compare = [], near_duplicates.compare
+    monkeypatch.setattr(near_duplicates, "compare", lambda docs, met: compared.append(met.count()) or compare(docs, met))
+    quoted = words(20, 60)
+    texts = [" ".join(quoted + words(300 + i, 300)) for i in range(30)]
+    texts += [texts[7] + " more", texts[7] + " or less"]
+    found = near_duplicates.groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == {**{i: i for i in range(30)}, 30: 7, 31: 7}
+    assert compared[0] == 3 or split_bytes == 0
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 80), (85, 90), (7, 7)], "a long, b long")
     found = dict(tuple(r) for r in components(links).collect())

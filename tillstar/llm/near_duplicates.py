@@ -2,13 +2,14 @@
 
 Two documents link when their sets of five-word shingles are at least 80 %
 equal. If all sets are sorted by one global order, such a pair shares a
-shingle within the first fifth of both sets. That holds for every order, so a
-pair must meet under each of several orders before its sets are compared.
+shingle within the first fifth of both sets.
 
-* Every order puts the commonest shingles last. A passage that a third of the
+* The order puts the commonest shingles last. A passage that a third of the
   corpus quotes brings no documents together unless they hold little else.
 * Documents that share a prefix shingle meet at the smallest of them, their
-  pivot, not in pairs. The next order splits the meeting further.
+  pivot, not in pairs.
+* A short histogram of each set bounds how much two sets can have in common. It
+  splits a meeting into those that may link, so that few texts are compared.
 * Equal sets are merged before anything is joined. A large meeting is dealt into
   blocks that each compare their own documents and the pivot. The distance 1 - J
   obeys the triangle inequality, so most pairs of different blocks are ruled out
@@ -29,8 +30,6 @@ from tillstar.llm.storage import stored
 from tillstar.llm.text import mixed, shingle_sets, slices
 
 PERCENT = 80
-# One key per global order.
-ORDERS = (0, 0x5851F42D4C957F2D)
 # So many of the commonest shingles are known by name to all tasks. Which they
 # are decides how fast the join is, never what it returns.
 COMMON = 1 << 19
@@ -41,6 +40,8 @@ COUNTED = 1 << 20
 # Shingles and nodes that one block of a meeting holds.
 BLOCK = 1 << 18
 BLOCK_NODES = 1 << 9
+# Bytes of histograms that one task splits at once.
+SPLIT_BYTES = 1 << 23
 # 64-bit blocks of the filter that picks the documents to read again.
 FILTER_BLOCKS = 1 << 20
 
@@ -91,81 +92,126 @@ def common_shingles(docs: DataFrame) -> Common:
     return shingle[order], n[order], listed
 
 
-def prefix(own: np.ndarray, common: Common, key: int) -> np.ndarray:
-    """The first shingles of a set in a global order: enough that two linked sets share one."""
+def prefix(own: np.ndarray, common: Common) -> np.ndarray:
+    """The first shingles of a set in the global order: enough that two linked sets share one."""
     names, counts, listed = common
     frequency = np.zeros(len(own), np.int64)
     maybe = np.flatnonzero(listed[own & LISTED])
     if len(maybe):
         at = np.minimum(np.searchsorted(names, own[maybe]), len(names) - 1)
         frequency[maybe] = np.where(names[at] == own[maybe], counts[at], 0)
-    order = np.lexsort((mixed(own ^ np.uint64(key)), frequency))
+    order = np.lexsort((mixed(own), frequency))
     least_shared = -(-PERCENT * len(own) // 100)
     return own[order[: len(own) - least_shared + 1]]
 
 
+def histogram(own: np.ndarray) -> bytes:
+    """How many shingles end in the same bits, up to 255: a power of two of counters, two to four shingles for each."""
+    bins = 1 << max(5, (len(own) // 4).bit_length())
+    counts = np.bincount((own & np.uint64(bins - 1)).astype(np.int64), minlength=bins)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
 def shingle_table(docs: DataFrame, common: Common) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``set_id`` (a digest of the set) and the prefix of the first order."""
+    """``doc_id``, ``n_shingles``, ``set_id`` (a digest of the set), its ``prefix`` and its histogram, ``bins``."""
 
     def rows(batches):
         for batch in batches:
             for part in slices(batch, "text"):
-                sizes, digests, prefixes = [], [], []
+                sizes, digests, prefixes, bins = [], [], [], []
                 for own in shingle_sets(part.column("text")):
                     sizes.append(len(own))
                     digests.append(hashlib.blake2b(own, digest_size=16).digest())
-                    prefixes.append(prefix(own, common, ORDERS[0]).view(np.int64))
+                    prefixes.append(prefix(own, common).view(np.int64))
+                    bins.append(histogram(own))
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column("doc_id"),
                         pa.array(sizes, pa.int64()),
                         pa.array(digests, pa.binary()),
                         pa.array(prefixes, pa.list_(pa.int64())),
+                        pa.array(bins, pa.binary()),
                     ],
-                    ["doc_id", "n_shingles", "set_id", "prefix"],
+                    ["doc_id", "n_shingles", "set_id", "prefix", "bins"],
                 )
 
-    schema = "doc_id long, n_shingles long, set_id binary, prefix array<long>"
+    schema = "doc_id long, n_shingles long, set_id binary, prefix array<long>, bins binary"
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(rows, schema)
 
 
 def meetings(prefixes: DataFrame) -> DataFrame:
-    """Split each ``meeting`` of nodes by the prefix shingles that they share.
-
-    ``prefixes``: ``meeting``, ``node``, ``prefix``. All nodes of a meeting that
-    hold a shingle meet anew at the smallest of them. Meetings are named by a
-    hash; two that share a name are compared together, which loses nothing.
-    """
-    held = prefixes.select("meeting", "node", F.explode("prefix").alias("shingle"))
+    """``meeting`` and ``node``: all nodes whose ``prefix`` holds a shingle meet at the smallest of them."""
+    held = prefixes.select("node", F.explode("prefix").alias("shingle"))
     shared = (
-        held.groupBy("meeting", "shingle")
-        .agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
-        .where("pivot < last")
+        held.groupBy("shingle")
+        .agg(F.min("node").alias("meeting"), F.max("node").alias("last"))
+        .where("meeting < last")
         .drop("last")
     )
-    return (
-        held.join(shared, ["meeting", "shingle"])
-        .select(F.xxhash64("meeting", "pivot").alias("meeting"), "node")
-        .distinct()
-    )
+    return held.join(shared, "shingle").select("meeting", "node").distinct()
 
 
-def of_like_size(met: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Leave out nodes whose set is too large or too small to link with any other of the meeting.
+def may_link(sizes: np.ndarray, bins: list[bytes]) -> list[list[int]]:
+    """Split sets into groups; sets of different groups cannot link.
 
-    Only the distinct sizes of a meeting are put in order, not its nodes.
+    Two sets differ by at least as many shingles as their histograms do. Sets
+    that can link have as many counters or half as many; halving adds them up.
+    """
+    width, place = np.array([len(x) for x in bins]), np.zeros(len(bins), np.int64)
+    members, counts, halved = {}, {}, {}
+    for w in np.unique(width).tolist():
+        members[w] = np.flatnonzero(width == w)
+        place[members[w]] = np.arange(len(members[w]))
+        counts[w] = np.frombuffer(b"".join(bins[i] for i in members[w]), np.uint8).reshape(-1, w).astype(np.int16)
+        halved[w] = counts[w].reshape(-1, 2, w // 2).sum(1, dtype=np.int16)
+    left, groups = np.ones(len(bins), bool), []
+    for i in range(len(bins)):
+        if not left[i]:
+            continue
+        left[i], group = False, [i]
+        for x in group:  # grows while it is read
+            w = int(width[x])
+            for other, own, theirs in ((w, counts, counts), (2 * w, counts, halved), (w // 2, halved, counts)):
+                if other not in members:
+                    continue
+                open_ = np.flatnonzero(left[members[other]])
+                apart = np.abs(theirs[other][open_] - own[w][place[x]]).sum(1)
+                near = members[other][open_]
+                near = near[(100 + PERCENT) * apart <= (100 - PERCENT) * (sizes[near] + sizes[x])]
+                left[near] = False
+                group += near.tolist()
+        groups.append(group)
+    return groups
+
+
+def split_meetings(met: DataFrame, table: DataFrame) -> DataFrame:
+    """Split each meeting into nodes that may link; ``meeting``, ``node`` and ``n_shingles``.
+
+    A new meeting is named by a hash of its nodes, so equal ones become one.
+    Two that share a name are compared together, which loses nothing. A meeting
+    that is too large for one task stays whole.
     """
-    sized = stored(met.join(sizes, "node"), "sized-meetings")
-    by_size = Window.partitionBy("meeting").orderBy("n_shingles")
-    smaller, larger = F.lag("n_shingles").over(by_size), F.lead("n_shingles").over(by_size)
-    size = F.col("n_shingles")
-    fitting = (
-        sized.groupBy("meeting", "n_shingles")
-        .agg(F.count("*").alias("n"))
-        .withColumn("fits", (F.col("n") > 1) | (100 * smaller >= PERCENT * size) | (100 * size >= PERCENT * larger))
-        .where("fits")
-    )
-    return sized.join(fitting, ["meeting", "n_shingles"], "left_semi").select("meeting", "node")
+
+    def split(group: pa.Table) -> pa.Table:
+        node, size = group["node"].to_numpy(), group["n_shingles"].to_numpy()
+        names, rows = [], [np.zeros(0, np.int64)]
+        for own in may_link(size, group["bins"].to_pylist()):
+            nodes = np.unique(node[own])
+            if len(nodes) > 1:
+                name = hashlib.blake2b(nodes, digest_size=8).digest()
+                names += [int.from_bytes(name, "little", signed=True)] * len(own)
+                rows.append(np.array(own))
+        rows = np.concatenate(rows)
+        return pa.table({"meeting": pa.array(names, pa.int64()), "node": node[rows], "n_shingles": size[rows]})
+
+    sets = table.select(F.col("doc_id").alias("node"), "n_shingles", "bins")
+    sized = stored(met.join(sets, "node"), "sized-meetings")
+    large = sized.groupBy("meeting").agg(F.sum(F.length("bins")).alias("bytes")).where(F.col("bytes") > SPLIT_BYTES)
+    large = stored(large.select("meeting"), "large-meetings")
+    small = sized.join(large, "meeting", "left_anti").groupBy("meeting")
+    whole = sized.join(large, "meeting", "left_semi").select("meeting", "node", "n_shingles")
+    found = small.applyInArrow(split, "meeting long, node long, n_shingles long").unionByName(whole)
+    return found.groupBy("meeting", "node").agg(F.max("n_shingles").alias("n_shingles"))
 
 
 def probably_in(docs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -193,23 +239,6 @@ def probably_in(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     return coded.mapInArrow(rows, "doc_id long, text string")
 
 
-def other_prefixes(docs: DataFrame, nodes: DataFrame, common: Common) -> DataFrame:
-    """The prefixes of the nodes in ``nodes`` in all orders but the first."""
-    others = [f"prefix_{i}" for i in range(1, len(ORDERS))]
-
-    def rows(batches):
-        for batch in batches:
-            for part in slices(batch, "text"):
-                sets = list(shingle_sets(part.column("text")))
-                prefixes = [[prefix(x, common, key).view(np.int64) for x in sets] for key in ORDERS[1:]]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), *[pa.array(x, pa.list_(pa.int64())) for x in prefixes]], ["node", *others]
-                )
-
-    schema = ", ".join(["node long", *(f"{x} array<long>" for x in others)])
-    return probably_in(docs, nodes).mapInArrow(rows, schema)
-
-
 def linked(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """For every set the first one that it reaches by links, itself included, and its distance to the first of all."""
     size = np.array([len(x) for x in sets])
@@ -316,16 +345,10 @@ def groups(docs: DataFrame) -> DataFrame:
         .groupBy("set_id")
         .agg(F.min("doc_id").alias("node"))
     )
-    first = (
-        table.join(nodes, (table["set_id"] == nodes["set_id"]) & (table["doc_id"] == nodes["node"]))
-        .select(F.lit(0).cast("long").alias("meeting"), "node", "prefix")
-    )
-    sizes = table.groupBy(F.col("doc_id").alias("node")).agg(F.max("n_shingles").alias("n_shingles"))
-    met = stored(of_like_size(meetings(first), sizes), "meetings")
-    prefixes = stored(other_prefixes(known, met.select("node").distinct(), common), "prefixes")
-    for i in range(1, len(ORDERS)):
-        met = meetings(met.join(prefixes.select("node", F.col(f"prefix_{i}").alias("prefix")), "node"))
-    found = components(compare(known, stored(met.join(sizes, "node"), "meetings")))
+    same = (table["set_id"] == nodes["set_id"]) & (table["doc_id"] == nodes["node"])
+    first = table.join(nodes, same).select("node", "prefix")
+    met = stored(split_meetings(stored(meetings(first), "meetings"), table), "meetings")
+    found = components(compare(known, met))
     reached = nodes.join(found, "node", "left").select(
         "set_id", F.coalesce("component", "node").alias("component")
     )
