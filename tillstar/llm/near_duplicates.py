@@ -248,8 +248,9 @@ def linked(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     owner, column = owner[many], (np.cumsum(n > 1) - 1)[shingle[many]]
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
-    both, width = np.zeros((len(sets), len(sets)), np.float32), max(64, (1 << 22) // len(sets))
-    for start in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+    columns = int(column[-1]) + 1 if len(column) else 0
+    both, width = np.zeros((len(sets), len(sets)), np.float32), min(columns, max(64, (1 << 22) // len(sets)))
+    for start in range(0, columns, width or 1):
         a, b = np.searchsorted(column, [start, start + width])
         held = np.zeros((len(sets), width), np.float32)
         held[owner[a:b], column[a:b] - start] = 1
