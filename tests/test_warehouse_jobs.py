@@ -174,6 +174,25 @@ def test_erased_customers_leave_their_sales(spark, wh, monkeypatch, stop_at):
     assert contents(wh) == stored
 
 
+def test_erasure_does_not_gather_a_partition_in_one_task(spark, wh, monkeypatch):
+    plans, rewrite, limit = {}, Warehouse.rewrite, "spark.sql.autoBroadcastJoinThreshold"
+
+    def record(self, table, df):
+        plans[table] = df._jdf.queryExecution().executedPlan().toString()
+        rewrite(self, table, df)
+
+    monkeypatch.setattr(Warehouse, "rewrite", record)
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")  # as for tables that are too large to broadcast
+    try:
+        erasure.erase_inactive_customers(wh, dt.date(2017, 6, 1))
+    finally:
+        spark.conf.set(limit, before)
+    for table in ("rejects", "unmatched", "_staging", "fact_sales"):
+        joins = [line for line in plans[table].splitlines() if "LeftSemi" in line and "batch_id" in line]
+        assert joins and all("BroadcastHashJoin" in line for line in joins)
+
+
 def test_lines_that_are_too_large_do_not_stop_the_audit(spark, tmp_root):
     from tillstar.operators.feed import clean_type_transactions, dedup_transactions
     from tillstar.operators.joins import enrich_with_products
