@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions import cleaning, dates
 from tillstar.functions.dates import FALLBACK_DATE
-from tillstar.operators.feed import with_sale_dates
+from tillstar.operators.feed import with_sale_dates, with_sale_dates_by_lookup
 from tillstar.sources.extracts import price_column
 
 
@@ -79,6 +79,28 @@ def test_sale_date_shapes(spark):
         assert fallback == (expected is None), text
 
 
+def test_sale_dates_by_lookup_read_the_same(spark):
+    df = spark.createDataFrame([(t,) for t, _ in DATE_CASES], "sale_date string")
+    got = {r["sale_date"]: (r["full_date"], r["date_fallback"]) for r in with_sale_dates_by_lookup(df, df).collect()}
+    assert got == {text: (date or FALLBACK_DATE, date is None) for text, date in DATE_CASES}
+
+
+def test_times_of_day_do_not_enlarge_the_date_lookup(spark):
+    """Made-up lines of one day at 60 times, and 60 texts that are no dates, need one row of the lookup."""
+    texts = [f"2024-05-06 10:{i:02d}:00" for i in range(60)] + [f"no date {i}" for i in range(60)]
+    df = spark.createDataFrame([(t,) for t in texts], "sale_date string")
+    spark.conf.set("spark.tillstar.broadcastMaxRows", "1")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        dated = with_sale_dates_by_lookup(df, df)
+        plan = dated._jdf.queryExecution().executedPlan().toString()
+        assert dated.where("full_date = '2024-05-06' and not date_fallback").count() == 60
+    finally:
+        spark.conf.unset("spark.tillstar.broadcastMaxRows")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan
+
+
 def test_column_form_matches_dataframe_form(spark):
     df = spark.createDataFrame([(t,) for t, _ in DATE_CASES], "sale_date string")
     rows = df.select("sale_date", dates.parse_sale_date(F.col("sale_date")).alias("d")).collect()
