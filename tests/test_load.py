@@ -4,6 +4,7 @@ from decimal import Decimal
 import fixtures
 from pyspark.sql import functions as F
 
+from tillstar.config import apply_recommended_conf
 from tillstar.operators.feed import dedup_transactions
 from tillstar.operators.keys import dense_index
 from tillstar.plans import load, monitor, quality, reports
@@ -47,6 +48,24 @@ def test_dedup_keeps_first_line_in_arrival_order(spark):
     assert out[("2", "P1")]["quantity"] == "x"
 
 
+def test_one_task_reads_a_bounded_part_of_a_large_file(spark, tmp_root):
+    path = f"{tmp_root}/large"
+    # Made-up text that hardly compresses: about 40 MB in one file.
+    rows = spark.range(0, 600_000, 1, 1).select(F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    rows.write.option("parquet.block.size", 4 << 20).parquet(path)
+    session = spark.newSession()
+    # As if the file were one of many, more than there are cores.
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    apply_recommended_conf(session)
+    read = session.read.parquet(path).groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
+    assert read[1] == 600_000
+    assert read[0] <= 300_000
+
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    apply_recommended_conf(session)
+    assert session.conf.get("spark.sql.files.maxPartitionBytes") == "1m"
+
+
 def test_worked_example_batch_load(spark, tmp_root):
     wh, counts = _load(spark, tmp_root)
     assert counts["lines_read"] == 10
