@@ -48,6 +48,17 @@ def test_dedup_keeps_first_line_in_arrival_order(spark):
     assert out[("2", "P1")]["quantity"] == "x"
 
 
+def test_a_batch_without_new_members_leaves_dimension_files_alone(spark, tmp_root):
+    wh, _ = _load(spark, tmp_root, batch_id="first")
+    dimensions = ["dim_customer", "dim_supplier", "dim_store", "dim_date", "dim_product"]
+    before = {name: sorted(wh.read(name).inputFiles()) for name in dimensions}
+    # The same sales under other order ids.
+    again = [(f"again-{r[0]}", *r[1:3], f"again-{r[3]}", *r[4:]) for r in fixtures.FEED]
+    _, counts = _load(spark, tmp_root, again, "second")
+    assert counts["matched_lines"] > 0
+    assert {name: sorted(wh.read(name).inputFiles()) for name in dimensions} == before
+
+
 def test_one_task_reads_a_bounded_part_of_a_large_file(spark, tmp_root):
     path = f"{tmp_root}/large"
     # Made-up text that hardly compresses: about 40 MB in one file.
