@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 from decimal import Decimal
 
 import fixtures
@@ -59,6 +60,21 @@ def test_a_batch_without_new_members_leaves_dimension_files_alone(spark, tmp_roo
     assert {name: sorted(wh.read(name).inputFiles()) for name in dimensions} == before
 
 
+def test_dates_of_lines_that_a_stream_brings_are_read_in_place(spark, tmp_root):
+    """A micro-batch builds no lookup of dates, which would be checkpointed, and stores the same facts."""
+    whole, expected = _load(spark, os.path.join(tmp_root, "whole"))
+    lines = dedup_transactions(scan_transactions(fixtures.feed(spark))).cache()
+    folder = spark._jvm.org.apache.hadoop.fs.Path(spark.sparkContext.getCheckpointDir())
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    before = len(files.listStatus(folder))
+    wh = Warehouse(spark, os.path.join(tmp_root, "streamed"))
+    masters = product_extract(fixtures.products(spark)), customer_extract(fixtures.customers(spark))
+    counts = load.load_batch(wh, lines, *masters, drop_loaded=False, deduped=lines)
+    assert len(files.listStatus(folder)) == before
+    assert _facts(wh) == _facts(whole)
+    assert counts == expected | {"lines_read": lines.count()}
+
+
 def test_one_task_reads_a_bounded_part_of_a_large_file(spark, tmp_root):
     path = f"{tmp_root}/large"
     # Made-up text that hardly compresses: about 40 MB in one file.
