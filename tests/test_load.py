@@ -75,6 +75,23 @@ def test_dates_of_lines_that_a_stream_brings_are_read_in_place(spark, tmp_root):
     assert counts == expected | {"lines_read": lines.count()}
 
 
+def test_lines_meet_their_products_without_file_names(spark, tmp_root, monkeypatch):
+    """With many products that join moves all lines, so they carry the number of their fact instead."""
+    plans = []
+    replace = Warehouse.replace_batch
+
+    def remember(wh, table, batch_id, df):
+        if table == "fact_sales":
+            plans.append(df._jdf.queryExecution().optimizedPlan().toString().splitlines())
+        replace(wh, table, batch_id, df)
+
+    monkeypatch.setattr(Warehouse, "replace_batch", remember)
+    _load(spark, tmp_root)
+    (plan,) = plans
+    join = next(i for i, step in enumerate(plan) if "Join Inner, (product_id" in step)
+    assert "sales_id" in plan[join + 1] and "feed_file" not in plan[join + 1]
+
+
 def test_one_task_reads_a_bounded_part_of_a_large_file(spark, tmp_root):
     path = f"{tmp_root}/large"
     # Made-up text that hardly compresses: about 40 MB in one file.
